@@ -18,7 +18,7 @@ from ingot.operators.dedup import first_loaded
 from ingot.plans import dimensions as dims
 from ingot.plans import reports
 from ingot.plans.fact import assign_ids, fact_rows
-from ingot.plans.staging import stage_orders
+from ingot.plans.staging import stage_orders as _stage
 from ingot.sources.tables import read_feed, read_registry, read_source, table_path
 
 
@@ -32,7 +32,7 @@ class FirstLoad:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return stage_orders(self.feed)
+        return _stage(self.feed)
 
     @cached_property
     def dims(self) -> dict[str, DataFrame]:
@@ -41,7 +41,7 @@ class FirstLoad:
     @cached_property
     def orders(self) -> DataFrame:
         """One staged row per order: its first loaded copy."""
-        return stage_orders(first_loaded(self.feed))
+        return _stage(first_loaded(self.feed))
 
     @cached_property
     def report_rows(self) -> DataFrame:
@@ -54,9 +54,9 @@ class FirstLoad:
 
 # -- staging and dimensions -------------------------------------------------------------------
 
-def stage_orders_job(spark: SparkSession, tables: str) -> DataFrame:
+def stage_orders(spark: SparkSession, tables: str) -> DataFrame:
     """The landing table under the warehouse's names, every row, values unchanged."""
-    return stage_orders(read_feed(spark, table_path(tables, "order_feed")))
+    return _stage(read_feed(spark, table_path(tables, "order_feed")))
 
 
 def deduplicate_feed(spark: SparkSession, tables: str) -> DataFrame:
