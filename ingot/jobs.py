@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.operators.dedup import first_loaded
+from ingot.plans import analytics, history, reports
 from ingot.plans import dimensions as dims
-from ingot.plans import reports
 from ingot.plans.fact import assign_ids, fact_rows
 from ingot.plans.staging import stage_orders as _stage
 from ingot.sources.tables import read_feed, read_registry, read_source, table_path
@@ -129,3 +129,71 @@ def approx_daily_active_accounts(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_product_active_accounts(spark: SparkSession, tables: str) -> DataFrame:
     return reports.approx_product_active_accounts(FirstLoad(spark, tables).report_rows)
+
+
+# -- histories and analyses ----------------------------------------------------------------------
+
+# Run times the published history queries are stated for.
+HISTORY_CUTOFF = dt.date(2024, 3, 15)
+SNAPSHOT_AS_OF = dt.datetime(2024, 3, 29, 1, 0, 0)
+STAY_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0)
+
+
+def _activity(load: FirstLoad) -> DataFrame:
+    return reports.daily_account_activity(load.report_rows)
+
+
+def _product_activity(load: FirstLoad) -> DataFrame:
+    return reports.daily_product_activity(load.report_rows)
+
+
+def account_stage_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    return history.account_stage_backfill(_activity(FirstLoad(spark, tables)))
+
+
+def product_activity_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    return history.product_activity_backfill(_product_activity(FirstLoad(spark, tables)))
+
+
+def account_stage_history(spark: SparkSession, tables: str,
+                          cutoff: dt.date = HISTORY_CUTOFF,
+                          as_of: dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
+    """History backfilled from days before ``cutoff``, then one snapshot at ``as_of``."""
+    activity = _activity(FirstLoad(spark, tables))
+    stored = history.account_stage_backfill(activity.where(F.col("activity_date") < F.lit(cutoff)))
+    return history.account_stage_snapshot(stored, activity, as_of)
+
+
+def product_activity_history(spark: SparkSession, tables: str,
+                             cutoff: dt.date = HISTORY_CUTOFF,
+                             as_of: dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
+    """Profile history backfilled from days before ``cutoff``, then one snapshot at ``as_of``."""
+    product_activity = _product_activity(FirstLoad(spark, tables))
+    stored = history.product_activity_backfill(
+        product_activity.where(F.col("detail_date") < F.lit(cutoff)))
+    return history.product_activity_snapshot(stored, product_activity, as_of)
+
+
+def stage_timeline(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.stage_timeline(account_stage_backfill(spark, tables))
+
+
+def profile_timeline(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.profile_timeline(product_activity_backfill(spark, tables))
+
+
+def stage_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.stage_transitions(account_stage_backfill(spark, tables))
+
+
+def profile_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.profile_transitions(product_activity_backfill(spark, tables))
+
+
+def time_in_stage(spark: SparkSession, tables: str, as_of: dt.datetime = STAY_AS_OF) -> DataFrame:
+    return analytics.time_in_stage(account_stage_backfill(spark, tables), as_of)
+
+
+def daily_activity_monitor(spark: SparkSession, tables: str) -> DataFrame:
+    load = FirstLoad(spark, tables)
+    return analytics.daily_activity_monitor(_activity(load), _product_activity(load))

@@ -2,8 +2,8 @@
 
 Each ``<query>.sql`` file is a complete query over the tables registered as
 views under their own names.  Files that build on the first-load warehouse
-start with ``-- uses: warehouse``; the shared common-table expressions in
-``warehouse.sql`` are put in front of them.  The test suite runs each file in
+start with ``-- uses: <prelude>``; the shared common-table expressions of
+that prelude (``warehouse.sql``, ``activity.sql``) are put in front of them.  The test suite runs each file in
 DuckDB and compares the result with the Spark query.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PRELUDES = ("warehouse",)
+_PRELUDES = ("warehouse", "activity")
 
 
 def _read(name: str) -> str:
@@ -24,7 +24,7 @@ def load(name: str) -> str:
     first = body.lstrip().splitlines()[0] if body.strip() else ""
     if first.startswith("-- uses:"):
         prelude = first.split(":", 1)[1].strip()
-        return _read(prelude) + "\n" + body
+        return load(prelude) + "\n" + body
     return body
 
 
