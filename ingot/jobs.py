@@ -14,12 +14,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingot.functions.time import ts_lit
+from ingot.operators import checks, merge
 from ingot.operators.dedup import first_loaded
-from ingot.plans import analytics, history, reports
+from ingot.plans import analytics, audit, history, ingest, maintenance, quality, replay, reports, staging
 from ingot.plans import dimensions as dims
 from ingot.plans.fact import assign_ids, fact_rows
 from ingot.plans.staging import stage_orders as _stage
-from ingot.sources.tables import read_feed, read_registry, read_source, table_path
+from ingot.session import scratch_path
+from ingot.sources.tables import Landing, read_feed, read_registry, read_source, table_path
 
 
 class FirstLoad:
@@ -197,3 +200,197 @@ def time_in_stage(spark: SparkSession, tables: str, as_of: dt.datetime = STAY_AS
 def daily_activity_monitor(spark: SparkSession, tables: str) -> DataFrame:
     load = FirstLoad(spark, tables)
     return analytics.daily_activity_monitor(_activity(load), _product_activity(load))
+
+
+# -- incremental warehouse, replayed over every load run --------------------------------------
+
+def _replay(spark: SparkSession, tables: str) -> replay.Replay:
+    return replay.Replay(read_feed(spark, table_path(tables, "order_feed")))
+
+
+def dim_customer_incremental(spark: SparkSession, tables: str) -> DataFrame:
+    return _replay(spark, tables).dimension(dims.CUSTOMER)
+
+
+def dim_category_incremental(spark: SparkSession, tables: str) -> DataFrame:
+    return _replay(spark, tables).dimension(dims.CATEGORY)
+
+
+def fact_orders_incremental(spark: SparkSession, tables: str) -> DataFrame:
+    return _replay(spark, tables).fact()
+
+
+def fact_orders_admit_late(spark: SparkSession, tables: str) -> DataFrame:
+    return _replay(spark, tables).fact(admit_late=True)
+
+
+def daily_account_activity_incremental(spark: SparkSession, tables: str) -> DataFrame:
+    return _replay(spark, tables).account_activity()
+
+
+def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    return audit.late_arrivals(read_feed(spark, table_path(tables, "order_feed")))
+
+
+def load_run_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return audit.load_run_summary(read_feed(spark, table_path(tables, "order_feed")))
+
+
+def reconcile_staging_fact(spark: SparkSession, tables: str) -> DataFrame:
+    rep = _replay(spark, tables)
+    return audit.reconcile_staging_fact(rep.feed, rep.fact())
+
+
+def reconcile_balances(spark: SparkSession, tables: str) -> DataFrame:
+    load = FirstLoad(spark, tables)
+    return audit.reconcile_balances(load.report_rows, reports.daily_account_positions(load.report_rows))
+
+
+def check_category_used(spark: SparkSession, tables: str) -> DataFrame:
+    rep = _replay(spark, tables)
+    return quality.unused_categories(rep.dimension(dims.CATEGORY), rep.fact())
+
+
+def check_sequential_keys(spark: SparkSession, tables: str) -> DataFrame:
+    rep = _replay(spark, tables)
+    return quality.sequential_keys(rep.fact(), rep.dims)
+
+
+# -- ingest ----------------------------------------------------------------------------------------
+
+EXTRACT_AS_OF = dt.datetime(2024, 4, 1, 6, 0, 0)
+EXTRACT_RUN = "sched_20240401T0600"
+FRESHNESS_AS_OF = dt.datetime(2024, 3, 29, 13, 30, 0)
+
+
+def load_cursor(spark: SparkSession, tables: str) -> DataFrame:
+    return ingest.load_cursor(read_feed(spark, table_path(tables, "order_feed")))
+
+
+def _scratch_landing(spark: SparkSession, tables: str) -> Landing:
+    """A landing table whose earlier rows are the given ``order_feed`` and whose
+    new runs go to a fresh folder under the shared checkpoint folder."""
+    return Landing(runs_dir=scratch_path(spark, "landing"), base=[table_path(tables, "order_feed")])
+
+
+def extract_load(spark: SparkSession, tables: str, as_of: dt.datetime = EXTRACT_AS_OF,
+                 run_key_ref: str = EXTRACT_RUN) -> DataFrame:
+    """Run one extract-and-load and return the rows it appended."""
+    landing = _scratch_landing(spark, tables)
+    source = read_source(spark, table_path(tables, "order_source"))
+    ingest.extract_load(landing, source, as_of, run_key_ref)
+    return landing.run_rows(spark, run_key_ref)
+
+
+def source_freshness(spark: SparkSession, tables: str, as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
+    return checks.source_freshness(read_feed(spark, table_path(tables, "order_feed")),
+                                   "creation_timestamp", as_of)
+
+
+def schema_ignore_append(spark: SparkSession, tables: str) -> DataFrame:
+    """Append the drifted source batch to a table that keeps the landing schema."""
+    target = read_feed(spark, table_path(tables, "order_feed"))
+    batch = read_source(spark, table_path(tables, "order_source"))
+    appended = scratch_path(spark, "append")
+    merge.schema_ignore(target, batch).write.parquet(appended)
+    return target.unionByName(read_feed(spark, appended))
+
+
+def schema_sync_append(spark: SparkSession, tables: str) -> DataFrame:
+    """Rewrite the landing table with the drifted batch's schema, then append the batch."""
+    target = read_feed(spark, table_path(tables, "order_feed"))
+    batch = read_source(spark, table_path(tables, "order_source"))
+    rewritten = scratch_path(spark, "sync")
+    merge.schema_sync(target, batch).write.parquet(rewritten)
+    return spark.read.parquet(rewritten)
+
+
+VALIDATE_AS_OF = dt.datetime(2024, 4, 1, 6, 0, 0)
+
+
+def validate_feed(spark: SparkSession, tables: str, as_of: dt.datetime = VALIDATE_AS_OF) -> DataFrame:
+    """Tag every landing row with the feed rules it breaks, route passing rows to the
+    staged table and failing rows to quarantine, and return the quarantine rows."""
+    tagged = staging.tag_feed_rows(read_feed(spark, table_path(tables, "order_feed")), as_of)
+    staged_path, quarantine_path = scratch_path(spark, "staged"), scratch_path(spark, "quarantine")
+    staging.route_feed(tagged, staged_path, quarantine_path)
+    return staging.quarantined(spark.read.parquet(quarantine_path))
+
+
+# -- checks -----------------------------------------------------------------------------------------
+
+RULES_AS_OF = dt.datetime(2024, 4, 1, 6, 0, 0)
+
+
+def check_not_null(spark: SparkSession, tables: str) -> DataFrame:
+    load = FirstLoad(spark, tables)
+    return quality.fact_not_null(load.fact, load.dims["dim_customer"])
+
+
+def check_unique(spark: SparkSession, tables: str) -> DataFrame:
+    return checks.check_unique(read_feed(spark, table_path(tables, "order_feed")), "record_id")
+
+
+def check_unique_combination(spark: SparkSession, tables: str) -> DataFrame:
+    return checks.check_unique_combination(read_feed(spark, table_path(tables, "order_feed")),
+                                           ["record_id", "creation_timestamp"])
+
+
+def check_accepted_values(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.accepted_codes(FirstLoad(spark, tables).dims)
+
+
+def check_accepted_range(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.fact_ranges(FirstLoad(spark, tables).fact)
+
+
+def check_business_rules(spark: SparkSession, tables: str, as_of: dt.datetime = RULES_AS_OF) -> DataFrame:
+    return quality.fact_rules(FirstLoad(spark, tables).fact, as_of)
+
+
+def check_relationships(spark: SparkSession, tables: str) -> DataFrame:
+    load = FirstLoad(spark, tables)
+    return quality.fact_relationships(load.fact, load.dims)
+
+
+def check_positive(spark: SparkSession, tables: str) -> DataFrame:
+    load = FirstLoad(spark, tables)
+    return quality.history_positive(history.account_stage_backfill(_activity(load)),
+                                    history.product_activity_backfill(_product_activity(load)))
+
+
+def check_history_sequence(spark: SparkSession, tables: str) -> DataFrame:
+    load = FirstLoad(spark, tables)
+    return quality.history_sequence(history.account_stage_backfill(_activity(load)),
+                                    history.product_activity_backfill(_product_activity(load)))
+
+
+# -- maintenance -----------------------------------------------------------------------------------
+
+WINDOW_AS_OF = dt.datetime(2024, 3, 29, 2, 0, 0)
+RETENTION_AS_OF = dt.datetime(2026, 2, 15, 0, 0, 0)
+
+
+def refresh_window(spark: SparkSession, tables: str, as_of: dt.datetime = WINDOW_AS_OF,
+                   days: int = 7) -> DataFrame:
+    """Restate the trailing ``days`` of the transaction status report.
+
+    The stored report is the one computed when only rows landed before the
+    window had arrived; the fresh one uses every landed row.  Both use the
+    account keys of the customer dimension over the whole landing table.
+    """
+    start = maintenance.window_start(as_of, days)
+    load = FirstLoad(spark, tables)
+    earlier = load.feed.where(F.col("loaded_at") < ts_lit(start))
+    stale_dims = dict(dims.build_all(_stage(earlier)), dim_customer=load.dims["dim_customer"])
+    stale = reports.daily_transaction_status(fact_rows(_stage(first_loaded(earlier)), stale_dims,
+                                                       keep_codes=True))
+    stored = scratch_path(spark, "report")
+    stale.write.parquet(stored)
+    fresh = reports.daily_transaction_status(load.report_rows)
+    return maintenance.refresh_window(spark.read.parquet(stored), fresh, "status_date", start)
+
+
+def apply_retention(spark: SparkSession, tables: str, as_of: dt.datetime = RETENTION_AS_OF,
+                    months: int = 24) -> DataFrame:
+    return maintenance.apply_retention(FirstLoad(spark, tables).fact, "create_date", as_of, months)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,18 +39,18 @@ def _lookup(rows: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], key:
 
 def fact_rows(orders: DataFrame, dims: dict[str, DataFrame],
               fee_in_base_keys: Iterable[int] = (19,), plain_keys: Iterable[int] = (18,),
-              keep_codes: bool = False) -> DataFrame:
+              keep_codes: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Fact rows (without ``id``) for staged orders that hold one row per order.
 
     Orders whose code has no member drop out, as in an inner star join.
     With ``keep_codes`` the status, direction and product codes stay on each
-    row for the reports.
+    row for the reports; ``carry`` names extra columns of ``orders`` to keep.
     """
     rows = orders.select(
         "financial_event_id", "created_at", "modified_at", "user_identifier", "status_code",
         "order_direction", "order_type", "liquidity_provider", "quote_amount", "base_amount",
         "execution_price", "executed_amount", "total_quote_executed", "fee_amount",
-        "provider_quoted_price", "provider_fee", "run_key_ref",
+        "provider_quoted_price", "provider_fee", "run_key_ref", *carry,
         trim_key("base_currency").alias("_product"), trim_key("trading_pair").alias("_pair"),
         trim_key("time_validity").alias("_validity"),
     )
@@ -75,6 +75,7 @@ def fact_rows(orders: DataFrame, dims: dict[str, DataFrame],
         "run_key_ref",
         *([F.col("status_code"), F.col("order_direction").alias("direction_code"),
            F.col("_product").alias("product_type")] if keep_codes else []),
+        *carry,
     )
     return out
 

@@ -44,8 +44,14 @@ def _mean(c: str) -> Column:
     return F.try_divide(F.sum(F.col(c).cast("double")), F.count(c).cast("double"))
 
 
-def daily_account_activity(rows: DataFrame) -> DataFrame:
-    """Per account and active day: bounds, orders, inbound, outbound, fees, net, day number, stage."""
+def daily_account_activity(rows: DataFrame, day_history: DataFrame | None = None) -> DataFrame:
+    """Per account and active day: bounds, orders, inbound, outbound, fees, net, day number, stage.
+
+    The day number counts the account's active days up to this one.  By
+    default they are counted in ``rows``; ``day_history`` supplies a larger
+    set of rows to count them in, for reports that aggregate only part of
+    the fact.
+    """
     daily = (completed(rows).withColumn("activity_date", order_day("create_date"))
              .groupBy("account_key", "activity_date")
              .agg(F.min("create_date").alias("first_activity_date"),
@@ -55,11 +61,18 @@ def daily_account_activity(rows: DataFrame) -> DataFrame:
                   _side_volume("SELL").cast(MONEY).alias("total_outbound"),
                   F.sum("fee_amount").cast(MONEY).alias("total_fees")))
     w = Window.partitionBy("account_key").orderBy("activity_date")
-    return daily.select(
+    if day_history is None:
+        numbered = daily.withColumn("activity_day_number", F.row_number().over(w).cast("bigint"))
+    else:
+        days = (completed(day_history).select("account_key", order_day("create_date").alias("activity_date"))
+                .distinct()
+                .withColumn("activity_day_number", F.row_number().over(w).cast("bigint")))
+        numbered = daily.join(days, ["account_key", "activity_date"])
+    return numbered.select(
         "account_key", "activity_date", "first_activity_date", "last_activity_date",
         "total_events", "total_inbound", "total_outbound", "total_fees",
         (F.col("total_inbound") - F.col("total_outbound")).cast(MONEY).alias("net_position"),
-        F.row_number().over(w).cast("bigint").alias("activity_day_number"),
+        "activity_day_number",
     ).withColumn("account_stage", account_stage("activity_day_number"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +31,17 @@ STAGED_COLUMNS: list[str] = [
 ]
 
 
-def stage_orders(feed: DataFrame, source_relation: str = "order_feed") -> DataFrame:
+def stage_orders(feed: DataFrame, source_relation: str = "order_feed",
+                 carry: Sequence[str] = ()) -> DataFrame:
     """Rename the landing table's columns and pass lineage on; values are unchanged.
 
-    A pure projection: Catalyst folds it into the scan, so staging costs nothing.
+    A pure projection: Catalyst folds it into the scan, so staging costs
+    nothing.  ``carry`` names extra columns (such as a run sequence) to keep
+    after the staged ones.
     """
     renamed = [F.col(c).alias(STAGE_RENAMES.get(c, c)) for c in feed.columns]
     staged = feed.select(*renamed, F.lit(source_relation).alias("source_relation"))
-    return staged.select(*STAGED_COLUMNS)
+    return staged.select(*STAGED_COLUMNS, *carry)
 
 
 # Declared feed rules.  Accepted values compare exactly: case and spaces count.
