@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ingot.functions.time import ts_lit
 from ingot.operators import checks, merge
 from ingot.operators.dedup import first_loaded
-from ingot.plans import analytics, audit, history, ingest, maintenance, quality, replay, reports, staging
+from ingot.plans import (analytics, audit, history, ingest, maintenance, quality, replay, reports, staging,
+                         warehouse)
 from ingot.plans import dimensions as dims
 from ingot.plans.fact import assign_ids, fact_rows
 from ingot.plans.staging import stage_orders as _stage
@@ -394,3 +395,47 @@ def refresh_window(spark: SparkSession, tables: str, as_of: dt.datetime = WINDOW
 def apply_retention(spark: SparkSession, tables: str, as_of: dt.datetime = RETENTION_AS_OF,
                     months: int = 24) -> DataFrame:
     return maintenance.apply_retention(FirstLoad(spark, tables).fact, "create_date", as_of, months)
+
+
+# -- the stored warehouse ---------------------------------------------------------------------
+
+REFRESH_AS_OF = dt.datetime(2024, 4, 1, 6, 0, 0)
+REFRESH_RUN = "sched_20240401T0600"
+
+
+def full_refresh(spark: SparkSession, tables: str, as_of: dt.datetime = REFRESH_AS_OF,
+                 store_root: str | None = None) -> DataFrame:
+    """Rebuild every warehouse table from the whole landing table; returns table row counts."""
+    store = warehouse.Store(store_root or scratch_path(spark, "warehouse"))
+    warehouse.full_refresh(spark, store, read_feed(spark, table_path(tables, "order_feed")), as_of)
+    return warehouse.summary(spark, store)
+
+
+def refresh_warehouse(spark: SparkSession, tables: str, as_of: dt.datetime = REFRESH_AS_OF,
+                      run_key_ref: str = REFRESH_RUN, store_root: str | None = None) -> DataFrame:
+    """One scheduled run on top of a warehouse built from the landed rows.
+
+    The warehouse is first rebuilt from the landing table as it stands, then
+    the run extracts new source rows, appends them and maintains every table.
+    Returns the run's quality results.
+    """
+    store = warehouse.Store(store_root or scratch_path(spark, "warehouse"))
+    landing = _scratch_landing(spark, tables)
+    warehouse.full_refresh(spark, store, landing.read(spark), as_of)
+    source = read_source(spark, table_path(tables, "order_source"))
+    return warehouse.refresh(spark, store, landing, source, as_of, run_key_ref)
+
+
+def daily_replay(spark: SparkSession, tables: str, as_of: dt.datetime = REFRESH_AS_OF,
+                 store_root: str | None = None) -> DataFrame:
+    """The warehouse as the daily schedule would have built it, run by run; returns row counts."""
+    store = warehouse.Store(store_root or scratch_path(spark, "warehouse"))
+    warehouse.write_replay(spark, store, read_feed(spark, table_path(tables, "order_feed")), as_of)
+    return warehouse.summary(spark, store)
+
+
+def quality_suite(spark: SparkSession, tables: str, as_of: dt.datetime = RULES_AS_OF,
+                  store_root: str | None = None) -> DataFrame:
+    """The declared test suite over a warehouse rebuilt from the landing table."""
+    store = warehouse.Store(store_root or scratch_path(spark, "warehouse"))
+    return warehouse.full_refresh(spark, store, read_feed(spark, table_path(tables, "order_feed")), as_of)

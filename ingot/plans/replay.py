@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from ingot.operators.dedup import first_per_key
 from ingot.plans import dimensions as dims
 from ingot.plans.fact import FACT_COLUMNS, assign_ids, fact_rows
+from ingot.functions.labels import balance_status, order_day
+from ingot.plans import reports
 from ingot.plans.reports import completed, daily_account_activity
-from ingot.functions.labels import order_day
 from ingot.plans.staging import stage_orders
 
 RUN_ORDER = ["first_loaded_at", "run_key_ref"]
@@ -109,23 +110,68 @@ class Replay:
         """The fact after every run: ids continue run by run in (create_date, natural_key) order."""
         return assign_ids(self.fact_rows(admit_late), order_prefix=["run_seq"]).select(*FACT_COLUMNS)
 
-    def account_activity(self) -> DataFrame:
-        """The account activity report as merged run by run.
+    def _written(self, rows: DataFrame, completed_only: bool = True) -> DataFrame:
+        """Rows that count in their day's stored report row.
 
-        After each run the report is recomputed over the fact and only days
-        after the stored largest day are merged, so a day keeps the values of
-        the run that first reached it.  An order therefore counts in its
-        day's row exactly when no earlier run had reached that day; the mark
-        per run is one row per run.  Day numbers count every active day of
-        the final fact, since no later order falls on an earlier day.
+        After each run a report is recomputed over the fact and only days
+        after its stored largest day are merged, so a day keeps the values of
+        the run that first reached it.  An order therefore counts exactly
+        when no earlier run had reached its day; the mark per run is one row
+        per run.
         """
-        rows = self.fact_rows(keep_codes=True)
-        done = completed(rows).withColumn("_day", order_day("create_date"))
-        per_run = done.groupBy("run_seq").agg(F.max("_day").alias("_run_max_day"))
+        base = (completed(rows) if completed_only else rows).withColumn("_day", order_day("create_date"))
+        per_run = base.groupBy("run_seq").agg(F.max("_day").alias("_run_max_day"))
         earlier = Window.orderBy("run_seq").rowsBetween(Window.unboundedPreceding, -1)
         marks = (self.runs.select("run_seq").join(per_run, "run_seq", "left")
                  .withColumn("_reached", F.max("_run_max_day").over(earlier))
                  .select("run_seq", "_reached"))
-        written = (done.join(marks, "run_seq")
-                   .where(F.col("_reached").isNull() | (F.col("_day") > F.col("_reached"))))
-        return daily_account_activity(written, day_history=rows)
+        return (base.join(marks, "run_seq")
+                .where(F.col("_reached").isNull() | (F.col("_day") > F.col("_reached")))
+                .drop("_day", "_reached"))
+
+    def account_activity(self) -> DataFrame:
+        """The account activity report as merged run by run.
+
+        Day numbers count every active day of the final fact: no order that
+        enters after a day was written falls on an earlier day.
+        """
+        rows = self.fact_rows(keep_codes=True)
+        return daily_account_activity(self._written(rows), day_history=rows)
+
+    def report(self, name: str) -> DataFrame:
+        """Any of the five daily reports as merged run by run."""
+        rows = self.fact_rows(keep_codes=True)
+        if name == "daily_account_activity":
+            return daily_account_activity(self._written(rows), day_history=rows)
+        if name == "daily_account_positions":
+            return self._positions(rows)
+        if name == "daily_transaction_status":
+            return reports.daily_transaction_status(self._written(rows, completed_only=False))
+        return reports.REPORTS[name][0](self._written(rows))
+
+    def _positions(self, rows: DataFrame) -> DataFrame:
+        """Running positions as merged run by run: each stored day adds its own
+        counted orders to the complete totals of the account's earlier days."""
+        keys = ["account_key", "balance_date"]
+        full = reports.daily_account_positions(rows)
+        counted = reports.daily_account_positions(self._written(rows))
+        before = Window.partitionBy("account_key").orderBy("balance_date").rowsBetween(
+            Window.unboundedPreceding, -1)
+        prior = full.select(*keys, *[F.sum(c).over(before).alias(f"_prior_{c}") for c in
+                                     ("daily_inbound", "daily_outbound", "daily_fees", "daily_transactions")])
+
+        def add(a: str, b: str):
+            return F.when(F.col(a).isNull() & F.col(b).isNull(), F.lit(None)) \
+                .otherwise(F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0)))
+
+        out = counted.select(*keys, "daily_inbound", "daily_outbound", "daily_fees",
+                             "daily_transactions").join(prior, keys)
+        out = out.select(
+            *keys, "daily_inbound", "daily_outbound", "daily_fees", "daily_transactions",
+            add("_prior_daily_inbound", "daily_inbound").cast(reports.MONEY).alias("total_inbound"),
+            add("_prior_daily_outbound", "daily_outbound").cast(reports.MONEY).alias("total_outbound"),
+            add("_prior_daily_fees", "daily_fees").cast(reports.MONEY).alias("total_fees"),
+            add("_prior_daily_transactions", "daily_transactions").cast("bigint").alias("total_transactions"))
+        out = out.withColumn("current_balance",
+                             (F.col("total_inbound") - F.col("total_outbound")).cast(reports.MONEY))
+        return out.withColumn("balance_status", balance_status("current_balance"))
