@@ -439,3 +439,21 @@ def quality_suite(spark: SparkSession, tables: str, as_of: dt.datetime = RULES_A
     """The declared test suite over a warehouse rebuilt from the landing table."""
     store = warehouse.Store(store_root or scratch_path(spark, "warehouse"))
     return warehouse.full_refresh(spark, store, read_feed(spark, table_path(tables, "order_feed")), as_of)
+
+
+# -- streaming extract ---------------------------------------------------------------------------
+
+def stream_extract_load(spark: SparkSession, tables: str, as_of: dt.datetime = EXTRACT_AS_OF,
+                        run_key_ref: str = EXTRACT_RUN) -> DataFrame:
+    """The extract as a stream from the source table into the landing table; returns the appended rows."""
+    from ingot.streaming import jobs as streams
+    from ingot.streaming.sources import source_stream
+
+    landing = read_feed(spark, table_path(tables, "order_feed"))
+    cursor = ingest.cursor_values(landing)
+    source_path = table_path(tables, "order_source")
+    schema = read_source(spark, source_path).schema
+    sink, ckpt = scratch_path(spark, "extract-sink"), scratch_path(spark, "extract-ckpt")
+    stream = source_stream(spark, tables, schema, file_pattern="order_source.parquet")
+    streams.extract_load(stream, cursor, as_of, run_key_ref, sink, ckpt)
+    return read_feed(spark, sink)

@@ -68,6 +68,14 @@ class Landing:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_key_ref").parquet(self.runs_dir))
 
+    def land(self, rows: DataFrame) -> list[str]:
+        """Write landing rows under their own ``run_key_ref`` folders, replacing
+        earlier attempts of those runs; returns the runs written."""
+        runs = sorted(r["run_key_ref"] for r in rows.select("run_key_ref").distinct().collect())
+        (rows.select(*FEED_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_key_ref").parquet(self.runs_dir))
+        return runs
+
     def run_rows(self, spark: SparkSession, run_key_ref: str) -> DataFrame:
         """The rows stored for one run."""
         return self.read(spark).where(F.col("run_key_ref") == run_key_ref)

@@ -1,0 +1,68 @@
+"""Keyed state for streaming running positions.
+
+Kept in its own small module so that it can be shipped to executors by value.
+"""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import types as T
+
+MONEY = T.DecimalType(28, 6)
+
+POSITION_SCHEMA = T.StructType([
+    T.StructField("user_identifier", T.StringType()), T.StructField("balance_date", T.DateType()),
+    T.StructField("daily_inbound", MONEY), T.StructField("daily_outbound", MONEY),
+    T.StructField("total_inbound", MONEY), T.StructField("total_outbound", MONEY),
+    T.StructField("current_balance", MONEY)])
+POSITION_STATE = T.StructType([
+    T.StructField("days", T.ArrayType(T.DateType())),
+    T.StructField("inbound", T.ArrayType(T.StringType())),
+    T.StructField("outbound", T.ArrayType(T.StringType()))])
+
+
+def restate_positions(key, frames, state):
+    """Fold a batch's daily flows into one account's state and restate the days it changed.
+
+    The state holds the account's daily inbound and outbound by day (a few
+    hundred entries for the busiest account), so a late order restates the
+    days from its own day onwards and nothing else.
+    """
+    days: dict = {}
+    if state.exists:
+        saved_days, saved_in, saved_out = state.get
+        for d, i, o in zip(saved_days, saved_in, saved_out):
+            days[d] = [None if i is None else Decimal(i), None if o is None else Decimal(o)]
+    changed = None
+    for pdf in frames:
+        for d, i, o in zip(pdf["balance_date"], pdf["daily_inbound"], pdf["daily_outbound"]):
+            d = d.date() if isinstance(d, pd.Timestamp) else d
+            cur = days.setdefault(d, [None, None])
+            cur[0] = _add(cur[0], i)
+            cur[1] = _add(cur[1], o)
+            changed = d if changed is None or d < changed else changed
+    ordered = sorted(days)
+    state.update(([d for d in ordered], [_text(days[d][0]) for d in ordered],
+                  [_text(days[d][1]) for d in ordered]))
+    rows, total_in, total_out = [], None, None
+    for d in ordered:
+        total_in, total_out = _add(total_in, days[d][0]), _add(total_out, days[d][1])
+        if changed is not None and d >= changed:
+            balance = None if total_in is None or total_out is None else total_in - total_out
+            rows.append((key[0], d, days[d][0], days[d][1], total_in, total_out, balance))
+    yield pd.DataFrame(rows, columns=[f.name for f in POSITION_SCHEMA.fields])
+
+
+def _add(a, b):
+    if b is None or (isinstance(b, float) and pd.isna(b)):
+        return a
+    b = Decimal(str(b)) if not isinstance(b, Decimal) else b
+    return b if a is None else a + b
+
+
+def _text(v):
+    return None if v is None else str(v)
+
+
