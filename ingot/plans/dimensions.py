@@ -184,9 +184,67 @@ def replay_dimension(spec: Dimension, staged_with_batch: DataFrame, batch_order:
     return added if existing is None else existing.select(*spec.columns).unionByName(added)
 
 
+CODE_DIMENSIONS: tuple[Dimension, ...] = (STATUS, SIDE, ORDER_TYPE, CATEGORY, PROVIDER)
+
+
+def code_combinations(staged: DataFrame, batch_order: str | None = None) -> DataFrame:
+    """Distinct combinations of every code column, with the attributes the
+    code dimensions need, from one scan and one shuffle of the orders.
+
+    The five code dimensions are then derived from this small table instead
+    of each scanning the orders again.  Its size is bounded by the product of
+    the code domains (and the number of runs when replaying), and partial
+    aggregation shrinks it before the shuffle.
+    """
+    keys = [F.col("status_code"), F.col("order_direction"), F.col("order_type"),
+            F.col("liquidity_provider"), trim_key("base_currency").alias("_product"),
+            trim_key("trading_pair").alias("_pair"), trim_key("time_validity").alias("_validity")]
+    if batch_order:
+        keys.insert(0, F.col(batch_order))
+    return (staged.groupBy(*keys)
+            .agg(F.min("created_at").alias("_first_created"),
+                 F.min(trim_key("quote_currency")).alias("_min_quote")))
+
+
+def _code_members(spec: Dimension, combos: DataFrame, batch_order: str | None) -> DataFrame:
+    """Candidates of one code dimension from the code combinations."""
+    source = {"status_code": "status_code", "direction_code": "order_direction",
+              "operation_code": "order_type", "provider_code": "liquidity_provider",
+              "product_type": "_product", "category_level_3": "_pair", "category_level_4": "_validity"}
+    natural = [F.col(source[n]).alias(n) for n in spec.natural_names]
+    prefix = [F.col(batch_order)] if batch_order else []
+    attrs = []
+    for a in spec.attributes:
+        value = {"insert_timestamp": "_first_created", "category_level_2": "_min_quote"}[a.name]
+        order = [F.col(value).isNull(), F.col(value)]
+        attrs.append(F.min_by(F.col(value), F.struct(*prefix, *order)).alias(a.name))
+    if batch_order:
+        attrs.append(F.min(batch_order).alias("_first_batch"))
+    grouped = combos.groupBy(*natural).agg(*(attrs or [F.count(F.lit(1)).alias("_rows")]))
+    return grouped.drop("_rows") if "_rows" in grouped.columns else grouped
+
+
 def build_all(staged: DataFrame) -> dict[str, DataFrame]:
-    """All six dimensions of a first load, by name."""
-    return {spec.name: build_dimension(spec, staged) for spec in DIMENSIONS}
+    """All six dimensions of a first load, by name.
+
+    Customers come from their own aggregation (they grow with the data);
+    the five code tables share one aggregation of the orders.
+    """
+    combos = code_combinations(staged)
+    out = {CUSTOMER.name: build_dimension(CUSTOMER, staged)}
+    for spec in CODE_DIMENSIONS:
+        out[spec.name] = assign_keys(spec, _code_members(spec, combos, None), start=0)
+    return out
+
+
+def replay_all(staged_with_batch: DataFrame, batch_order: str) -> dict[str, DataFrame]:
+    """All six dimensions after applying every batch, in one pass."""
+    combos = code_combinations(staged_with_batch, batch_order)
+    out = {CUSTOMER.name: replay_dimension(CUSTOMER, staged_with_batch, batch_order)}
+    for spec in CODE_DIMENSIONS:
+        out[spec.name] = assign_keys(spec, _code_members(spec, combos, batch_order), start=0,
+                                     batch_order=batch_order)
+    return out
 
 
 def enrich_providers(dim_provider: DataFrame, registry: DataFrame) -> DataFrame:

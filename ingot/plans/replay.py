@@ -83,12 +83,14 @@ class Replay:
         return stage_orders(self.seq_feed, carry=["run_seq"])
 
     def dimension(self, spec: dims.Dimension) -> DataFrame:
-        return dims.replay_dimension(spec, self.staged(), "run_seq")
+        if spec is dims.CUSTOMER:
+            return dims.replay_dimension(spec, self.staged(), "run_seq")
+        return self.dims[spec.name]
 
     @property
     def dims(self) -> dict[str, DataFrame]:
         if not hasattr(self, "_dims"):
-            self._dims = {spec.name: self.dimension(spec) for spec in dims.DIMENSIONS}
+            self._dims = dims.replay_all(self.staged(), "run_seq")
         return self._dims
 
     def arrivals(self) -> DataFrame:
