@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.functions.labels import account_stage, activity_profile
@@ -137,77 +138,121 @@ def history_rules(stage_history: DataFrame, profile_history: DataFrame) -> dict[
     }
 
 
+@dataclass(frozen=True)
+class Check:
+    """One declared test: violating rows of ``violations``.
+
+    Row-level checks of one table share a ``group``: a single pass over the
+    table tags each row with the rules it breaks (``check_name``), and the
+    counts per rule come from one aggregation.
+    """
+
+    table: str
+    name: str
+    violations: DataFrame | None = None
+    group: DataFrame | None = None
+
+
+def row_checks(table: str, df: DataFrame, rules: Mapping[str, Column]) -> list[Check]:
+    """Row-level rules (name -> violation test) of one table, evaluated in one pass."""
+    tagged = checks._broken(df, rules, "check_name").select("check_name")
+    return [Check(table, name, group=tagged) for name in rules]
+
+
 def declared_suite(feed: DataFrame, dims: Mapping[str, DataFrame], fact: DataFrame,
                    stage_history: DataFrame, profile_history: DataFrame,
-                   as_of: dt.datetime) -> list[tuple[str, str, DataFrame]]:
-    """Every declared test as (table, check, violations)."""
-    suite: list[tuple[str, str, DataFrame]] = [
-        ("order_feed", "not_null:record_id", feed.where(F.col("record_id").isNull())),
-        ("order_feed", "not_null:creation_timestamp", feed.where(F.col("creation_timestamp").isNull())),
-        ("order_feed", "unique_combination:record_id,creation_timestamp",
-         checks.check_unique_combination(feed, ["record_id", "creation_timestamp"])),
-    ]
+                   as_of: dt.datetime) -> list[Check]:
+    """Every declared test of source, dimensions, fact and histories."""
+    suite: list[Check] = row_checks("order_feed", feed, {
+        "not_null:record_id": F.col("record_id").isNull(),
+        "not_null:creation_timestamp": F.col("creation_timestamp").isNull()})
+    suite.append(Check("order_feed", "unique_combination:record_id,creation_timestamp",
+                       checks.check_unique_combination(feed, ["record_id", "creation_timestamp"])))
     natural = {"dim_customer": ["user_identifier"], "dim_status": ["status_code"],
                "dim_side": ["direction_code"], "dim_order_type": ["operation_code"],
                "dim_category": ["product_type", "category_level_3", "category_level_4"],
                "dim_provider": ["provider_code"]}
+    accepted = {}
+    for table, column, values in ACCEPTED_CODES:
+        accepted.setdefault(table, {})[f"accepted_values:{column}"] = F.coalesce(
+            ~F.col(column).isin([v for v in values if v is not None]), F.lit(False))
+    accepted.setdefault("dim_provider", {})["accepted_values:provider_status"] = F.coalesce(
+        ~F.col("provider_status").isin(["Active", "Suspended", "Retired"]), F.lit(False))
+    accepted.setdefault("dim_customer", {})["not_null:user_email"] = F.col("user_email").isNull()
     for name, key in DIM_KEYS.items():
         d = dims[name]
-        suite.append((name, f"not_null:{key}", d.where(F.col(key).isNull())))
-        suite.append((name, f"unique:{key}", checks.check_unique(d, key)))
-        suite.append((name, f"sequential:{key}", checks.check_sequential(d, key)))
+        rules = {f"not_null:{key}": F.col(key).isNull(), **accepted.get(name, {})}
+        suite += row_checks(name, d, rules)
+        suite.append(Check(name, f"unique:{key}", checks.check_unique(d, key)))
+        suite.append(Check(name, f"sequential:{key}", checks.check_sequential(d, key)))
         cols = natural[name]
-        check = checks.check_unique(d, cols[0]) if len(cols) == 1 else checks.check_unique_combination(d, cols)
-        suite.append((name, f"unique:{','.join(cols)}", check))
-    suite.append(("dim_customer", "not_null:user_email", dims["dim_customer"].where(F.col("user_email").isNull())))
-    suite.append(("dim_customer", "not_null:user_identifier",
-                  dims["dim_customer"].where(F.col("user_identifier").isNull())))
-    for table, column, values in ACCEPTED_CODES:
-        suite.append((table, f"accepted_values:{column}", checks.check_accepted_values(dims[table], column, values)))
-    suite.append(("dim_provider", "accepted_values:provider_status",
-                  checks.check_accepted_values(dims["dim_provider"], "provider_status",
-                                               ["Active", "Suspended", "Retired"])))
-    suite.append(("dim_category", "relationship_where:category_key", unused_categories(dims["dim_category"], fact)))
-    suite.append(("fact_orders", "unique:id", checks.check_unique(fact, "id")))
-    suite.append(("fact_orders", "unique:natural_key", checks.check_unique(fact, "natural_key")))
-    suite.append(("fact_orders", "sequential:id", checks.check_sequential(fact, "id")))
-    nn = fact_not_null(fact, dims["dim_customer"])
-    for c in [*FACT_REQUIRED, "user_identifier"]:
-        suite.append(("fact_orders", f"not_null:{c}", nn.where(F.col("column_name") == c)))
-    rng = fact_ranges(fact)
-    for c in FACT_AMOUNTS:
-        suite.append(("fact_orders", f"accepted_range:{c}", rng.where(F.col("column_name") == c)))
-    rules = fact_rules(fact, as_of)
-    for r in ["gross_ge_fee", "executed_le_base", "created_not_future", "updated_after_created"]:
-        suite.append(("fact_orders", f"expression:{r}", rules.where(F.col("rule_name") == r)))
-    rel = fact_relationships(fact, dims)
-    for c, _ in FACT_LINKS:
-        suite.append(("fact_orders", f"relationship:{c}", rel.where(F.col("column_name") == c)))
-    for table, hist, key in [("account_stage_history", stage_history, "stage_valid_from"),
-                             ("product_activity_history", profile_history, "activity_valid_from")]:
-        suite.append((table, "relationship:account_key",
-                      checks.check_relationship(hist, "account_key", dims["dim_customer"], "account_key",
-                                                ["account_key"])))
-        suite.append((table, "not_null:account_key", hist.where(F.col("account_key").isNull())))
-        suite.append((table, f"not_null:{key}", hist.where(F.col(key).isNull())))
-        suite.append((table, "unique:scd_id", checks.check_unique(hist, "scd_id")))
-    seq = history_sequence(stage_history, profile_history)
-    pos = history_positive(stage_history, profile_history)
-    for table in ["account_stage_history", "product_activity_history"]:
-        suite.append((table, "history_sequence", seq.where(F.col("table_name") == table)))
-        suite.append((table, "positive", pos.where(F.col("table_name") == table)))
-    for table, violations in history_rules(stage_history, profile_history).items():
-        suite.append((table, "expressions", violations))
+        unique = checks.check_unique(d, cols[0]) if len(cols) == 1 else checks.check_unique_combination(d, cols)
+        suite.append(Check(name, f"unique:{','.join(cols)}", unique))
+    suite.append(Check("dim_category", "relationship_where:category_key",
+                       unused_categories(dims["dim_category"], fact)))
+    users = dims["dim_customer"].select("account_key", F.col("user_identifier").alias("_user"))
+    with_user = fact.join(users, "account_key", "left").withColumnRenamed("_user", "user_identifier")
+    fact_rules_ = {f"not_null:{c}": F.col(c).isNull() for c in [*FACT_REQUIRED, "user_identifier"]}
+    fact_rules_.update({f"accepted_range:{c}": F.coalesce(F.col(c) < 0, F.lit(False)) for c in FACT_AMOUNTS})
+    fact_rules_.update({
+        "expression:gross_ge_fee": F.coalesce(F.col("gross_amount") < F.col("fee_amount"), F.lit(False)),
+        "expression:executed_le_base": F.coalesce(F.col("executed_amount") > F.col("base_amount"), F.lit(False)),
+        "expression:created_not_future": F.coalesce(F.col("create_date") > ts_lit(as_of), F.lit(False)),
+        "expression:updated_after_created": F.coalesce(F.col("update_date") < F.col("create_date"), F.lit(False)),
+    })
+    suite += row_checks("fact_orders", with_user, fact_rules_)
+    suite.append(Check("fact_orders", "unique:id", checks.check_unique(fact, "id")))
+    suite.append(Check("fact_orders", "unique:natural_key", checks.check_unique(fact, "natural_key")))
+    suite.append(Check("fact_orders", "sequential:id", checks.check_sequential(fact, "id")))
+    rel = fact_relationships(fact, dims).select(F.concat(F.lit("relationship:"), "column_name").alias("check_name"))
+    suite += [Check("fact_orders", f"relationship:{c}", group=rel) for c, _ in FACT_LINKS]
+    rule_frames = history_rules(stage_history, profile_history)
+    for table, hist, key, end in [("account_stage_history", stage_history, "stage_valid_from", "stage_valid_to"),
+                                  ("product_activity_history", profile_history, "activity_valid_from",
+                                   "activity_valid_to")]:
+        suite.append(Check(table, "relationship:account_key",
+                           checks.check_relationship(hist, "account_key", dims["dim_customer"], "account_key",
+                                                     ["account_key"])))
+        suite += row_checks(table, hist, {"not_null:account_key": F.col("account_key").isNull(),
+                                          f"not_null:{key}": F.col(key).isNull()})
+        suite.append(Check(table, "unique:scd_id", checks.check_unique(hist, "scd_id")))
+        suite.append(Check(table, "history_sequence", checks.check_history_sequence(hist, "account_key", key, end)))
+        suite.append(Check(table, "expressions", rule_frames[table]))
+    positive = history_positive(stage_history, profile_history)
+    for table in HISTORY_TABLES:
+        suite.append(Check(table, "positive", positive.where(F.col("table_name") == table)))
     return suite
 
 
-def quality_report(suite: list[tuple[str, str, DataFrame]], warn_only: frozenset[str] = frozenset()) -> DataFrame:
-    """``(table_name, check_name, failures, status)`` for every check, in one job."""
-    out = None
-    for table, check, violations in suite:
-        row = violations.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-            F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "failures")
-        out = row if out is None else out.unionByName(row)
+HISTORY_TABLES = ("account_stage_history", "product_activity_history")
+
+
+def quality_report(suite: list[Check], warn_only: frozenset[str] = frozenset()) -> DataFrame:
+    """``(table_name, check_name, failures, status)`` for every check, in one job.
+
+    Row-check groups are counted once per group with one aggregation;
+    other checks are reduced to one count row each.  Only counts leave the
+    executors.
+    """
+    spark = suite[0].violations.sparkSession if suite[0].violations is not None else suite[0].group.sparkSession
+    parts = []
+    grouped: dict[int, tuple[str, DataFrame, list[str]]] = {}
+    for check in suite:
+        if check.group is not None:
+            grouped.setdefault(id(check.group), (check.table, check.group, []))[2].append(check.name)
+        else:
+            parts.append(check.violations.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+                         .select(F.lit(check.table).alias("table_name"), F.lit(check.name).alias("check_name"),
+                                 "failures"))
+    for table, frame, names in grouped.values():
+        declared = spark.createDataFrame([(n,) for n in names], "check_name string")
+        counts = frame.groupBy("check_name").agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+        parts.append(declared.join(counts, "check_name", "left")
+                     .select(F.lit(table).alias("table_name"), "check_name",
+                             F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     status = (F.when(F.col("failures") == 0, "pass")
               .when(F.col("check_name").isin(list(warn_only)), "warn").otherwise("fail"))
     return out.withColumn("status", status)
