@@ -189,12 +189,13 @@ CODE_DIMENSIONS: tuple[Dimension, ...] = (STATUS, SIDE, ORDER_TYPE, CATEGORY, PR
 
 def code_combinations(staged: DataFrame, batch_order: str | None = None) -> DataFrame:
     """Distinct combinations of every code column, with the attributes the
-    code dimensions need, from one scan and one shuffle of the orders.
+    code dimensions need.
 
-    The five code dimensions are then derived from this small table instead
-    of each scanning the orders again.  Its size is bounded by the product of
-    the code domains (and the number of runs when replaying), and partial
-    aggregation shrinks it before the shuffle.
+    The five code dimensions are derived from this one definition.  Catalyst
+    removes the inner aggregation where a dimension needs only its own code,
+    so each dimension reads just its own columns from the columnar feed and
+    aggregates them partially before the shuffle; the result is bounded by
+    the code domains (times the number of runs when replaying).
     """
     keys = [F.col("status_code"), F.col("order_direction"), F.col("order_type"),
             F.col("liquidity_provider"), trim_key("base_currency").alias("_product"),
@@ -228,7 +229,7 @@ def build_all(staged: DataFrame) -> dict[str, DataFrame]:
     """All six dimensions of a first load, by name.
 
     Customers come from their own aggregation (they grow with the data);
-    the five code tables share one aggregation of the orders.
+    the five code tables come from the shared code combinations.
     """
     combos = code_combinations(staged)
     out = {CUSTOMER.name: build_dimension(CUSTOMER, staged)}

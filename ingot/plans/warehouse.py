@@ -86,6 +86,17 @@ class Store:
         """Overwrite a whole table (a full refresh)."""
         df.write.mode("overwrite").parquet(self.path(name))
 
+    def register_views(self, spark: SparkSession) -> list[str]:
+        """Name every stored table as a temporary view, for SQL users; no rows move."""
+        names = [spec.name for spec in dims.DIMENSIONS] + ["fact_orders", *reports.REPORTS, *HISTORIES, "quality"]
+        registered = []
+        for name in names:
+            df = self.read(spark, name)
+            if df is not None:
+                df.createOrReplaceTempView(name)
+                registered.append(name)
+        return registered
+
     # -- versioned tables ----------------------------------------------------------------
     def _pointer(self, name: str) -> str:
         return self.path(f"{name}/_CURRENT")

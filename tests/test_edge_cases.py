@@ -144,3 +144,15 @@ def test_plans_keep_python_out_and_number_in_parallel(spark, sf001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     customers = jobs.dim_customer(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in customers
+
+
+def test_retention_keeps_recent_rows_and_the_members_they_use(spark):
+    from ingot.plans import maintenance
+    fact = spark.createDataFrame([(1, 10, dt.datetime(2023, 1, 1)), (2, 11, dt.datetime(2025, 6, 1))],
+                                 "natural_key long, account_key long, create_date timestamp_ntz")
+    kept = maintenance.apply_retention(fact, "create_date", dt.datetime(2026, 2, 15), 24)
+    assert [r["natural_key"] for r in kept.collect()] == [2]
+    dim = spark.createDataFrame([(10, "A"), (11, "B")], "account_key long, user_identifier string")
+    assert [r["account_key"] for r in maintenance.retain_dimension(dim, "account_key", kept).collect()] == [11]
+    start = maintenance.window_start(dt.datetime(2024, 3, 29, 2), 7)
+    assert start == dt.date(2024, 3, 22)
