@@ -69,30 +69,37 @@ def deduplicate_feed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, tables: str) -> DataFrame:
+    """One key per user identifier, with the first known email."""
     return FirstLoad(spark, tables).dims["dim_customer"]
 
 
 def dim_status(spark: SparkSession, tables: str) -> DataFrame:
+    """One key per status code, with its label."""
     return dims.build_dimension(dims.STATUS, FirstLoad(spark, tables).staged)
 
 
 def dim_side(spark: SparkSession, tables: str) -> DataFrame:
+    """One key per order direction code, with its label."""
     return dims.build_dimension(dims.SIDE, FirstLoad(spark, tables).staged)
 
 
 def dim_order_type(spark: SparkSession, tables: str) -> DataFrame:
+    """One key per order type code, with its label."""
     return dims.build_dimension(dims.ORDER_TYPE, FirstLoad(spark, tables).staged)
 
 
 def dim_category(spark: SparkSession, tables: str) -> DataFrame:
+    """One key per trimmed (metal, trading pair, validity)."""
     return dims.build_dimension(dims.CATEGORY, FirstLoad(spark, tables).staged)
 
 
 def dim_provider(spark: SparkSession, tables: str) -> DataFrame:
+    """One key per liquidity provider code seen in the orders."""
     return dims.build_dimension(dims.PROVIDER, FirstLoad(spark, tables).staged)
 
 
 def dim_provider_registry(spark: SparkSession, tables: str) -> DataFrame:
+    """Provider dimension with names, flags and status from the registry."""
     base = dims.build_dimension(dims.PROVIDER, FirstLoad(spark, tables).staged)
     return dims.enrich_providers(base, read_registry(spark, table_path(tables, "provider_registry")))
 
@@ -386,10 +393,11 @@ def refresh_window(spark: SparkSession, tables: str, as_of: dt.datetime = WINDOW
     stale_dims = dict(dims.build_all(_stage(earlier)), dim_customer=load.dims["dim_customer"])
     stale = reports.daily_transaction_status(fact_rows(_stage(first_loaded(earlier)), stale_dims,
                                                        keep_codes=True))
-    stored = scratch_path(spark, "report")
-    stale.write.parquet(stored)
+    store = warehouse.Store(scratch_path(spark, "warehouse"))
+    store.write_days(stale, "daily_transaction_status", "status_date")
     fresh = reports.daily_transaction_status(load.report_rows)
-    return maintenance.refresh_window(spark.read.parquet(stored), fresh, "status_date", start)
+    maintenance.restate_window(store, "daily_transaction_status", fresh, "status_date", start)
+    return store.read(spark, "daily_transaction_status").select(*fresh.columns)
 
 
 def apply_retention(spark: SparkSession, tables: str, as_of: dt.datetime = RETENTION_AS_OF,

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from ingot.functions.time import ts_lit
 from ingot.operators.dedup import first_loaded
-from ingot.operators.keys import max_key
 from ingot.plans import dimensions as dims
 from ingot.plans import history, ingest, quality, reports
 from ingot.plans.fact import assign_ids, fact_rows, report_input
@@ -38,6 +37,7 @@ from ingot.sources.tables import Landing
 log = logging.getLogger(__name__)
 
 HISTORIES = ("account_stage_history", "product_activity_history")
+VERSIONED = (*HISTORIES, "quality", "fact_marks")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -61,7 +61,7 @@ class Store:
 
     # -- append-only and day-partitioned tables ------------------------------------------
     def read(self, spark: SparkSession, name: str) -> DataFrame | None:
-        if name in HISTORIES or name == "quality":
+        if name in VERSIONED:
             return self.read_version(spark, name)
         if not self.exists(spark, name):
             return None
@@ -86,6 +86,15 @@ class Store:
         """Overwrite a whole table (a full refresh)."""
         df.write.mode("overwrite").parquet(self.path(name))
 
+    def partition_values(self, spark: SparkSession, name: str, column: str) -> list[str]:
+        """Values of a partition column, read from folder names (no data is scanned)."""
+        fs, p = _fs(spark, self.path(name))
+        if not fs.exists(p):
+            return []
+        prefix = f"{column}="
+        return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
+                if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
     def register_views(self, spark: SparkSession) -> list[str]:
         """Name every stored table as a temporary view, for SQL users; no rows move."""
         names = [spec.name for spec in dims.DIMENSIONS] + ["fact_orders", *reports.REPORTS, *HISTORIES, "quality"]
@@ -167,20 +176,57 @@ def update_fact(spark: SparkSession, store: Store, batch: DataFrame, admit_late:
     the stored largest ``create_date`` are dropped as late.
     """
     stored = store.read(spark, "fact_orders")
+    last_id, mark = fact_marks(spark, store, admit_late)
     orders = first_loaded(batch).withColumn("create_day", F.to_date("creation_timestamp"))
     if stored is not None:
         known = stored.select("create_day", F.col("natural_key").alias("record_id"))
         orders = orders.join(known, ["create_day", "record_id"], "left_anti")
-        if not admit_late:
-            mark = stored.agg(F.max("create_date")).first()[0]
-            if mark is not None:
-                orders = orders.where(F.col("creation_timestamp") > ts_lit(mark))
+        if not admit_late and mark is not None:
+            orders = orders.where(F.col("creation_timestamp") > ts_lit(mark))
     rows = fact_rows(stage_orders(orders.drop("create_day")), _dims(spark, store))
-    numbered = assign_ids(rows, start=max_key(stored, "id"))
-    count = numbered.count()
-    if count:
+    numbered = assign_ids(rows, start=last_id)
+    added = numbered.agg(F.count(F.lit(1)).alias("n"), F.max("create_date").alias("top")).first()
+    if added["n"]:
         write_fact(store, numbered, mode="append")
-    return count
+        top = added["top"] if mark is None else max(mark, added["top"])
+        publish_fact_marks(spark, store, last_id + added["n"], top)
+    return int(added["n"])
+
+
+def fact_marks(spark: SparkSession, store: Store, admit_late: bool = False) -> tuple[int, dt.datetime | None]:
+    """The stored fact's largest id and create_date, without scanning the fact.
+
+    A one-row table published after every append holds them.  Because a
+    run may stop after appending rows but before publishing, the partitions
+    from the marked day on are also read (partition pruning keeps that to a
+    day or two); rows appended since then can only be there, unless late
+    rows are admitted, in which case the fact's id column is read.
+    """
+    stored = store.read(spark, "fact_orders")
+    if stored is None:
+        return 0, None
+    marks = store.read(spark, "fact_marks")
+    if marks is None or admit_late:
+        recent, known = stored, (0, None)
+    else:
+        row = marks.first()
+        known = (int(row["last_id"]), row["last_create_date"])
+        day = known[1].date() if known[1] is not None else dt.date.min
+        recent = stored.where(F.col("create_day") >= F.lit(day))
+    row = recent.agg(F.max("id").alias("i"), F.max("create_date").alias("c")).first()
+    last_id = max(known[0], int(row["i"]) if row["i"] is not None else 0)
+    tops = [t for t in (known[1], row["c"]) if t is not None]
+    return last_id, (max(tops) if tops else None)
+
+
+def publish_fact_marks(spark: SparkSession, store: Store, last_id: int, last_create_date) -> None:
+    schema = "last_id bigint, last_create_date timestamp_ntz"
+    store.publish(spark.createDataFrame([(int(last_id), last_create_date)], schema), "fact_marks")
+
+
+def _remark_fact(spark: SparkSession, store: Store) -> None:
+    row = store.read(spark, "fact_orders").agg(F.max("id").alias("i"), F.max("create_date").alias("c")).first()
+    publish_fact_marks(spark, store, row["i"] or 0, row["c"])
 
 
 def write_fact(store: Store, fact: DataFrame, mode: str) -> None:
@@ -205,8 +251,8 @@ def update_reports(spark: SparkSession, store: Store) -> dict[str, int]:
     rows = _report_rows(spark, store)
     written = {}
     for name, (build, _keys, day) in reports.REPORTS.items():
-        stored = store.read(spark, name)
-        mark = None if stored is None else stored.agg(F.max(day)).first()[0]
+        days = store.partition_values(spark, name, day)
+        mark = dt.date.fromisoformat(max(days)) if days else None
         windowed = name in ("daily_account_activity", "daily_account_positions")
         source = rows
         if mark is not None and not windowed:
@@ -273,6 +319,7 @@ def full_refresh(spark: SparkSession, store: Store, feed: DataFrame, as_of: dt.d
     stored_dims = _dims(spark, store)
     fact = assign_ids(fact_rows(stage_orders(first_loaded(feed)), stored_dims))
     write_fact(store, fact, mode="overwrite")
+    _remark_fact(spark, store)
     rows = _report_rows(spark, store)
     for name, (build, _keys, day) in reports.REPORTS.items():
         store.write_days(build(rows), name, day)
@@ -306,6 +353,7 @@ def write_replay(spark: SparkSession, store: Store, feed: DataFrame, as_of: dt.d
     for spec in dims.DIMENSIONS:
         store.replace(rep.dimension(spec), spec.name)
     write_fact(store, rep.fact(), mode="overwrite")
+    _remark_fact(spark, store)
     for name, (_build, _keys, day) in reports.REPORTS.items():
         store.write_days(rep.report(name), name, day)
     store.publish(history.account_stage_backfill(store.read(spark, "daily_account_activity")),

@@ -1,4 +1,7 @@
-"""Small hand-built landing rows for unit tests."""
+"""Small hand-built landing rows for unit tests.
+
+All values are made up for the tests; the accounts and emails are not real.
+"""
 
 from __future__ import annotations
 
