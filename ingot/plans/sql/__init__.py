@@ -3,7 +3,8 @@
 Each ``<query>.sql`` file is a complete query over the tables registered as
 views under their own names.  Files that build on the first-load warehouse
 start with ``-- uses: <prelude>``; the shared common-table expressions of
-that prelude (``warehouse.sql``, ``activity.sql``) are put in front of them.  The test suite runs each file in
+that prelude (``warehouse.sql``, ``activity.sql``, ``replay.sql``) are put in
+front of them.  The test suite runs each file in
 DuckDB and compares the result with the Spark query.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PRELUDES = ("warehouse", "activity")
+_PRELUDES = ("warehouse", "activity", "replay")
 
 
 def _read(name: str) -> str:
