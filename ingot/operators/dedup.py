@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per ``keys``: the row that sorts first by ``order``.
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: the row that sorts first by ``order`` (ascending, NULLs last).
 
-    A window ``row_number`` keeps whole rows without re-aggregating their
-    columns; the shuffle is on the key alone, so a key with many copies costs
-    no more than its own rows.
+    Written as an aggregation (``min_by`` of the whole row), so each map task
+    first keeps one row per key and only those cross the shuffle: a key with
+    millions of copies (a chunk retried many times) costs one row per task,
+    never a single task holding all its copies.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn("_copy_rank", F.row_number().over(w))
-            .where(F.col("_copy_rank") == 1)
-            .drop("_copy_rank"))
+    others = [c for c in df.columns if c not in keys]
+    ranking = F.struct(*[x for c in order for x in (F.col(c).isNull(), F.col(c))])
+    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*others), ranking).alias("_first"))
+    return picked.select(*keys, "_first.*").select(*df.columns)
 
 
 def first_loaded(feed: DataFrame, key: str = "record_id") -> DataFrame:
@@ -27,5 +28,4 @@ def first_loaded(feed: DataFrame, key: str = "record_id") -> DataFrame:
     Exact repeats of a retried chunk and copies re-landed by a restarted run
     with other values both collapse this way; NULLs in other columns are kept.
     """
-    return first_per_key(feed, [key], [F.col("loaded_at").asc_nulls_last(),
-                                       F.col("run_key_ref").asc_nulls_last()])
+    return first_per_key(feed, [key], ["loaded_at", "run_key_ref"])

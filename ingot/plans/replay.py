@@ -61,8 +61,7 @@ def sequenced(feed: DataFrame, runs: DataFrame | None = None) -> DataFrame:
 def first_arrivals(seq_feed: DataFrame) -> DataFrame:
     """Each order's first arrival: its copy in the first run that mentions it
     (earliest ``loaded_at`` within that run)."""
-    return first_per_key(seq_feed, ["record_id"], [F.col("run_seq"), F.col("loaded_at").asc_nulls_last(),
-                                                   F.col("run_key_ref")])
+    return first_per_key(seq_feed, ["record_id"], ["run_seq", "loaded_at", "run_key_ref"])
 
 
 def is_late() -> F.Column:
