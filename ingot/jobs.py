@@ -22,7 +22,7 @@ from ingot.plans import (analytics, audit, history, ingest, maintenance, quality
 from ingot.plans import dimensions as dims
 from ingot.plans.fact import assign_ids, fact_rows
 from ingot.plans.staging import stage_orders as _stage
-from ingot.session import scratch_path
+from ingot.session import path_exists, scratch_path
 from ingot.sources.tables import Landing, read_feed, read_registry, read_source, table_path
 
 
@@ -320,9 +320,10 @@ def validate_feed(spark: SparkSession, tables: str, as_of: dt.datetime = VALIDAT
     """Tag every landing row with the feed rules it breaks, route passing rows to the
     staged table and failing rows to quarantine, and return the quarantine rows."""
     tagged = staging.tag_feed_rows(read_feed(spark, table_path(tables, "order_feed")), as_of)
-    staged_path, quarantine_path = scratch_path(spark, "staged"), scratch_path(spark, "quarantine")
-    staging.route_feed(tagged, staged_path, quarantine_path)
-    return staging.quarantined(spark.read.parquet(quarantine_path))
+    _staged_path, quarantine_path = staging.route_feed(tagged, scratch_path(spark, "validated"))
+    if not path_exists(spark, quarantine_path):
+        return staging.quarantined(tagged.limit(0))
+    return staging.quarantined(spark.read.schema(tagged.schema).parquet(quarantine_path))
 
 
 # -- checks -----------------------------------------------------------------------------------------

@@ -92,10 +92,14 @@ def quarantined(tagged: DataFrame) -> DataFrame:
             .select("record_id", "loaded_at", "run_key_ref", "failed_rules"))
 
 
-def route_feed(tagged: DataFrame, staged_path: str, quarantine_path: str) -> None:
+def route_feed(tagged: DataFrame, root: str) -> tuple[str, str]:
     """Write passing rows to the staged table and failing rows, with their rule
-    names, to the quarantine table."""
-    passing = tagged.where(F.size("failed_rules") == 0).drop("failed_rules")
-    failing = tagged.where(F.size("failed_rules") > 0)
-    passing.write.mode("overwrite").parquet(staged_path)
-    failing.write.mode("overwrite").parquet(quarantine_path)
+    names, to the quarantine table, in one pass over the feed.
+
+    Both tables are partitions of one write under ``root`` (split on whether
+    any rule failed), so the rules are evaluated once.  Returns the paths of
+    the staged and the quarantine table.
+    """
+    (tagged.withColumn("passed", F.size("failed_rules") == 0)
+     .write.mode("overwrite").partitionBy("passed").parquet(root))
+    return f"{root.rstrip('/')}/passed=true", f"{root.rstrip('/')}/passed=false"

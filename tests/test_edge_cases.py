@@ -156,3 +156,17 @@ def test_retention_keeps_recent_rows_and_the_members_they_use(spark):
     assert [r["account_key"] for r in maintenance.retain_dimension(dim, "account_key", kept).collect()] == [11]
     start = maintenance.window_start(dt.datetime(2024, 3, 29, 2), 7)
     assert start == dt.date(2024, 3, 22)
+
+
+def test_feed_validation_routes_rows_in_one_pass(spark, tmp_path):
+    from ingot.plans import staging
+    # Made-up landing rows: one clean order and one with a negative fee and an unknown side.
+    landed = feed(spark, [dict(record_id=1, creation_timestamp=ts("2024-01-01 09:00")),
+                          dict(record_id=2, creation_timestamp=ts("2024-01-01 10:00"), fee_amount=-1,
+                               order_direction="buy")])
+    tagged = staging.tag_feed_rows(landed, dt.datetime(2024, 4, 1, 6))
+    staged_path, quarantine_path = staging.route_feed(tagged, str(tmp_path / "validated"))
+    assert [r["record_id"] for r in spark.read.parquet(staged_path).collect()] == [1]
+    bad = spark.read.parquet(quarantine_path).collect()
+    assert [(r["record_id"], list(r["failed_rules"])) for r in bad] == [
+        (2, ["accepted:order_direction", "nonnegative:fee_amount"])]
