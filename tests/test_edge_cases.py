@@ -170,3 +170,18 @@ def test_feed_validation_routes_rows_in_one_pass(spark, tmp_path):
     bad = spark.read.parquet(quarantine_path).collect()
     assert [(r["record_id"], list(r["failed_rules"])) for r in bad] == [
         (2, ["accepted:order_direction", "nonnegative:fee_amount"])]
+
+
+def test_high_water_filter_and_null_safe_members(spark):
+    new = spark.createDataFrame([(1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2024, 1, 3))],
+                                "k long, t timestamp_ntz")
+    stored = spark.createDataFrame([(9, dt.datetime(2024, 1, 2))], "k long, t timestamp_ntz")
+    assert merge.after_high_water(new, None, "t").count() == 2
+    assert merge.after_high_water(new, stored.where("false"), "t").count() == 2
+    assert [r["k"] for r in merge.after_high_water(new, stored, "t").collect()] == [2]
+    batch = spark.createDataFrame([(None,), ("x",), ("y",)], "code string")
+    known = spark.createDataFrame([(None,), ("x",)], "code string")
+    assert [r["code"] for r in merge.new_members(batch, known, ["code"]).collect()] == ["y"]
+    appended = merge.incremental_append(spark.createDataFrame([(1, "a")], "k long, v string"),
+                                        spark.createDataFrame([("b", 2)], "v string, k long"))
+    assert [tuple(r) for r in appended.orderBy("k").collect()] == [(1, "a"), (2, "b")]
