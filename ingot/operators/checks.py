@@ -118,7 +118,10 @@ def check_sequential(df: DataFrame, column: str, interval: int = 1,
     per non-empty bucket) are ordered globally.
     """
     values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
-    values = values.withColumn("_bucket", F.floor(F.col("value") / F.lit(bucket_size)))
+    size = int(bucket_size)
+    # Exact floor division on integers: (v - pmod(v, size)) div size.
+    bucket = f"(CAST(value AS BIGINT) - pmod(CAST(value AS BIGINT), {size})) div {size}"
+    values = values.withColumn("_bucket", F.expr(bucket))
     within = Window.partitionBy("_bucket").orderBy("value")
     values = values.withColumn("previous_value", F.lag("value").over(within))
     maxima = values.groupBy("_bucket").agg(F.max("value").alias("_bucket_max"))
