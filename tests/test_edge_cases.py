@@ -185,3 +185,18 @@ def test_high_water_filter_and_null_safe_members(spark):
     appended = merge.incremental_append(spark.createDataFrame([(1, "a")], "k long, v string"),
                                         spark.createDataFrame([("b", 2)], "v string, k long"))
     assert [tuple(r) for r in appended.orderBy("k").collect()] == [(1, "a"), (2, "b")]
+
+
+def test_store_reads_days_from_folders_and_names_views(spark, tmp_path):
+    from ingot.plans import warehouse
+    store = warehouse.Store(str(tmp_path / "store"))
+    report = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 3))],
+                                   "account_key long, status_date date")
+    store.write_days(report, "daily_transaction_status", "status_date")
+    assert sorted(store.partition_values(spark, "daily_transaction_status", "status_date")) == [
+        "2024-01-01", "2024-01-03"]
+    store.overwrite_days(spark.createDataFrame([(3, dt.date(2024, 1, 3))], "account_key long, status_date date"),
+                         "daily_transaction_status", "status_date")
+    assert sorted(r["account_key"] for r in store.read(spark, "daily_transaction_status").collect()) == [1, 3]
+    assert store.register_views(spark) == ["daily_transaction_status"]
+    assert spark.sql("SELECT count(*) FROM daily_transaction_status").first()[0] == 2
