@@ -200,3 +200,24 @@ def test_store_reads_days_from_folders_and_names_views(spark, tmp_path):
     assert sorted(r["account_key"] for r in store.read(spark, "daily_transaction_status").collect()) == [1, 3]
     assert store.register_views(spark) == ["daily_transaction_status"]
     assert spark.sql("SELECT count(*) FROM daily_transaction_status").first()[0] == 2
+
+
+def test_registry_enrichment_takes_the_newest_exact_match(spark):
+    # Made-up providers for the test.
+    members = spark.createDataFrame(
+        [(1, "ALPHA", "ALPHA", True, dt.datetime(2024, 1, 1), "Active"),
+         (2, "BETA", "BETA", True, dt.datetime(2024, 1, 2), "Active"),
+         (3, "GAMMA", "GAMMA", True, dt.datetime(2024, 1, 3), "Active")],
+        "provider_key long, provider_code string, provider_name string, is_active boolean, "
+        "insert_timestamp timestamp_ntz, provider_status string")
+    registry = spark.createDataFrame(
+        [("ALPHA", "Alpha Old", True, "Active", dt.datetime(2020, 1, 1)),
+         ("ALPHA", "Alpha New", False, "Suspended", dt.datetime(2023, 1, 1)),
+         ("beta", None, None, "Active", dt.datetime(2022, 1, 1)),
+         ("GAMMA ", "Gamma", True, "Active", dt.datetime(2022, 1, 1)),
+         ("DELTA", "Delta", True, "Retired", dt.datetime(2022, 1, 1))],
+        "provider_code string, provider_name string, is_active boolean, provider_status string, "
+        "onboarded_at timestamp_ntz")
+    got = sorted(tuple(r) for r in dims.enrich_providers(members, registry)
+                 .select("provider_key", "provider_name", "is_active", "provider_status").collect())
+    assert got == [(1, "Alpha New", False, "Suspended"), (2, "BETA", None, None), (3, "GAMMA", None, None)]
