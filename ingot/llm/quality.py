@@ -114,13 +114,15 @@ def learn_references(documents: DataFrame) -> dict[str, tuple[np.ndarray, np.nda
 
 
 def judge(text: Column, references: dict[str, tuple[np.ndarray, np.ndarray]], max_classes: float = 0.2,
-          max_words: float = 0.5, least_chars: int = 200, least_words: int = 50) -> Column:
+          max_words: float = 0.45, least_words: int = 30, short_words: int = 100, short_limit: float = 1.25) -> Column:
     """Struct of the base measures, ``base_failed``, both distances and ``kept``.
 
-    A text is kept when it passes the base rules and, for one of the references,
-    both distances are within their limits.  Histograms under ``least_chars``
-    characters or ``least_words`` words are not judged; without references the
-    base rules decide alone.  Null and empty texts have zero measures and fail.
+    A text is kept when it passes the base rules and lies near one of the
+    references: its two distances, as shares of ``max_classes`` and ``max_words``,
+    have a length of at most 1.  Short histograms stray by chance, so texts under
+    ``short_words`` words may reach ``short_limit``, and those under ``least_words``
+    are not judged.  Without references the base rules decide alone.  Null and
+    empty texts have zero measures and fail.
     """
     @F.pandas_udf(", ".join(f"{m} long" for m in MEASURES)
                   + ", base_failed boolean, class_distance double, word_distance double, kept boolean")
@@ -131,12 +133,12 @@ def judge(text: Column, references: dict[str, tuple[np.ndarray, np.ndarray]], ma
         words = np.array([m[2] for m in measured]).reshape(-1, len(WORDS) + 1)
         by_class = np.array([divergence(classes, r[0]) for r in references.values()] or [np.zeros(len(base))])
         by_word = np.array([divergence(words, r[1]) for r in references.values()] or [np.zeros(len(base))])
-        excess = np.maximum(np.where(classes.sum(axis=1) >= least_chars, by_class / max_classes, 0),
-                            np.where(words.sum(axis=1) >= least_words, by_word / max_words, 0))
+        excess = np.hypot(by_class / max_classes, by_word / max_words)
+        limit = np.select([base[:, 0] < least_words, base[:, 0] < short_words], [np.inf, short_limit], 1)
         best = excess.argmin(axis=0), np.arange(len(base))
         failed = base_failed(base)
         return pd.DataFrame(dict(zip(MEASURES, base.T)) | {
             "base_failed": failed, "class_distance": by_class[best], "word_distance": by_word[best],
-            "kept": ~failed & (excess[best] <= 1)})
+            "kept": ~failed & (excess[best] <= limit)})
 
     return verdict(text)
