@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.llm import language_id, mixing, pii, quality, simhash, url_filter
+from ingot.llm import decontaminate, language_id, language_model, mixing, passages, pii, quality, simhash, url_filter
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -56,3 +56,24 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the training mix takes."""
     return mixing.mix(_read(spark, folder, "documents"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, learned from nine tenths of them."""
+    documents = _read(spark, folder, "documents").withColumn("held_out", _held_out(10, 0))
+    model = language_model.learn(documents.where("not held_out"))
+    return (documents.select("doc_id", "held_out", language_model.score(F.col("text"), model).alias("s"))
+            .select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                    "s.base_score", "s.score"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, one row per document and item."""
+    documents = _read(spark, folder, "documents")
+    hits = decontaminate.search(documents, _read(spark, folder, "benchmark"))
+    return documents.select("doc_id", F.explode(hits).alias("hit")).select("doc_id", "hit.*")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share."""
+    return passages.repeated_passages(_read(spark, folder, "documents"))
