@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 STRETCH = 32
 PASSAGE = 64
 ANSWER = 5
+COMMON_SHARE = 0.1  # terms of more documents than this hardly count
 _PLAIN = bytes(b + 32 if 65 <= b < 91 else b if 48 <= b < 58 or 97 <= b < 123 or b >= 128 else 32 for b in range(256))
 
 
@@ -128,7 +129,7 @@ def build_index(documents: DataFrame, items: list[tuple[int, str | None, str | N
     if not terms:
         return None
     total, frequency = document_frequencies(documents, terms)
-    weights = np.log((1 + total) / (1 + frequency)) + 0.1
+    weights = np.where(frequency > COMMON_SHARE * total, 0.01, np.log((1 + total) / (1 + frequency)) + 0.1)
     rows = []
     for p in passages:
         at, times = np.unique([terms[w] for w in p.words], return_counts=True)
@@ -173,7 +174,7 @@ def find_passages(words: list[bytes], index: Index, least_cosine: float, close:
     return found
 
 
-def benchmark_hits(text: Column, index: Index | None, least_cosine: float = 0.35, close: float = 0.8,
+def benchmark_hits(text: Column, index: Index | None, least_cosine: float = 0.25, close: float = 0.8,
                    loose: float = 0.6) -> Column:
     """Array of ``item_id, cosine, common`` for the benchmark items found in each whole text.
 
