@@ -32,6 +32,7 @@ for _name, _bytes in {"lower": range(97, 123), "upper": range(65, 91), "digit":
 _CLASS_MATRIX = np.eye(len(CLASSES))[_CLASS_OF]
 _WORD_NO = {w: i for i, w in enumerate(WORDS)}
 _LETTERS = bytes(b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b >= 128 else 32 for b in range(256))
+SLICE = 500  # texts whose histograms are held at a time
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -127,6 +128,9 @@ def judge(text: Column, references: dict[str, tuple[np.ndarray, np.ndarray]], ma
     @F.pandas_udf(", ".join(f"{m} long" for m in MEASURES)
                   + ", base_failed boolean, class_distance double, word_distance double, kept boolean")
     def verdict(texts: pd.Series) -> pd.DataFrame:
+        return pd.concat([judged(texts[i:i + SLICE]) for i in range(0, max(1, len(texts)), SLICE)])
+
+    def judged(texts: pd.Series) -> pd.DataFrame:
         measured = [measure(t) for t in texts]
         base = np.array([m[0] for m in measured], np.int64).reshape(-1, len(MEASURES))
         classes = np.array([m[1] for m in measured]).reshape(-1, len(CLASSES))
