@@ -28,11 +28,14 @@ def parse_ts(value: dt.datetime | str) -> dt.datetime:
     return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value)
 
 
-def micros(c: Column) -> Column:
-    """Microseconds since the epoch of a zone-less timestamp."""
-    return F.unix_micros(c.cast("timestamp"))
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end``, both without a zone, in any session time zone."""
+    gap = end - start
+    part = lambda name: F.extract(F.lit(name), gap).cast("bigint")
+    minutes = (part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("bigint")
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
-    return F.floor((micros(end) - micros(start)) / F.lit(1_000_000)).cast("bigint")
+    return F.floor(micros_between(start, end) / F.lit(1_000_000)).cast("bigint")

@@ -109,15 +109,16 @@ def check_relationships(child: DataFrame, links: Sequence[tuple[str, DataFrame,
 
 def check_sequential(df: DataFrame, column: str, interval: int = 1,
                      bucket_size: int = 1 << 20) -> DataFrame:
-    """Values that are not the previous distinct value plus ``interval``.
+    """Values that are not the previous value plus ``interval``, repeats included.
 
-    Distinct non-NULL values are split into buckets of ``bucket_size`` by
+    Non-NULL values are counted, and each repeat is reported with itself as the
+    previous value.  The distinct values are split into buckets of ``bucket_size`` by
     value, a ``lag`` runs inside each bucket, and the first value of a bucket
     is compared with the largest value of the previous non-empty bucket.  No
     step sorts the whole column in one task; only the bucket maxima (one row
     per non-empty bucket) are ordered globally.
     """
-    values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
+    values = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("_times"))
     size = int(bucket_size)
     # Exact floor division on integers: (v - pmod(v, size)) div size.
     bucket = f"(CAST(value AS BIGINT) - pmod(CAST(value AS BIGINT), {size})) div {size}"
@@ -128,9 +129,12 @@ def check_sequential(df: DataFrame, column: str, interval: int = 1,
     maxima = maxima.withColumn("_carry", F.lag("_bucket_max").over(Window.orderBy("_bucket")))
     stitched = (values.join(maxima.select("_bucket", "_carry"), "_bucket")
                 .withColumn("previous_value", F.coalesce("previous_value", "_carry")))
-    return (stitched.where(F.col("previous_value").isNotNull()
-                           & (F.col("value") != F.col("previous_value") + F.lit(interval)))
-            .select(F.col("value").cast("bigint"), F.col("previous_value").cast("bigint")))
+    gaps = stitched.where(F.col("previous_value").isNotNull()
+                          & (F.col("value") != F.col("previous_value") + F.lit(interval)))
+    repeats = (values.where("_times > 1").withColumn("_repeat", F.explode(F.sequence(F.lit(2), F.col("_times"))))
+               .withColumn("previous_value", F.col("value")))
+    columns = [F.col("value").cast("bigint"), F.col("previous_value").cast("bigint")]
+    return gaps.select(*columns).unionByName(repeats.select(*columns))
 
 
 def check_history_sequence(df: DataFrame, key: str, start: str, end: str) -> DataFrame:

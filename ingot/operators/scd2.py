@@ -67,9 +67,8 @@ def scd2_snapshot(history: DataFrame | None, current: DataFrame, key: str,
     dup_guard = Window.partitionBy(key)
     cur = (current.select(*columns)
            .withColumn("_n", F.count(F.lit(1)).over(dup_guard))
-           .withColumn("_n", F.when(F.col("_n") > 1,
-                                    F.raise_error(F.lit(f"snapshot input repeats a {key}")))
-                       .otherwise(F.col("_n"))))
+           .where(F.when(F.col("_n") > 1, F.raise_error(F.lit(f"snapshot input repeats a {key}")).cast("boolean"))
+                  .otherwise(F.lit(True))))
     fresh = (cur.drop("_n").withColumn(valid_from, as_of_lit)
              .withColumn(valid_to, F.lit(None).cast("timestamp_ntz"))
              .withColumn("scd_id", scd_id(key, valid_from)))

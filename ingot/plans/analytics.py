@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingot.functions.labels import ACCOUNT_STAGES
-from ingot.functions.time import micros, ts_lit
+from ingot.functions.time import micros_between, ts_lit
 
 
 def stage_timeline(history: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def profile_transitions(history: DataFrame) -> DataFrame:
 def time_in_stage(history: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Accounts reaching each stage, and mean and longest stay in days (open versions end at ``as_of``)."""
     end = F.coalesce(F.col("stage_valid_to"), ts_lit(as_of))
-    days = (micros(end) - micros(F.col("stage_valid_from"))) / F.lit(86_400_000_000)
+    days = micros_between(F.col("stage_valid_from"), end) / F.lit(86_400_000_000)
     return (history.withColumn("_days", days)
             .groupBy("account_stage")
             .agg(F.count_distinct("account_key").cast("bigint").alias("accounts"),

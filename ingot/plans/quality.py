@@ -177,7 +177,7 @@ def declared_suite(feed: DataFrame, dims: Mapping[str, DataFrame], fact: DataFra
         accepted.setdefault(table, {})[f"accepted_values:{column}"] = F.coalesce(
             ~F.col(column).isin([v for v in values if v is not None]), F.lit(False))
     accepted.setdefault("dim_provider", {})["accepted_values:provider_status"] = F.coalesce(
-        ~F.col("provider_status").isin(["Active", "Suspended", "Retired"]), F.lit(False))
+        ~F.col("provider_status").isin(["Active", "Inactive", "Suspended"]), F.lit(False))
     accepted.setdefault("dim_customer", {})["not_null:user_email"] = F.col("user_email").isNull()
     for name, key in DIM_KEYS.items():
         d = dims[name]

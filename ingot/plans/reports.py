@@ -199,17 +199,20 @@ def monthly_performance(rows: DataFrame) -> DataFrame:
 HLL_LG_K = 14
 
 
-def approx_distinct(c: str) -> Column:
+def approx_distinct(c: str | Column) -> Column:
     """Mergeable HyperLogLog estimate of the distinct non-NULL values of ``c``."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), HLL_LG_K))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K))
 
 
 def approx_daily_active_accounts(orders: DataFrame) -> DataFrame:
-    """Approximate distinct accounts with a completed order per day, from first-loaded feed rows."""
+    """Approximate distinct accounts with a completed order per day, from first-loaded feed rows.
+
+    The sketch skips empty strings, so every identifier gets a letter in front.
+    """
     return (orders.where(F.col("status_code") == 1)
             .withColumn("order_date", order_day("creation_timestamp"))
             .groupBy("order_date")
-            .agg(approx_distinct("user_identifier").cast("bigint").alias("approx_active_accounts")))
+            .agg(approx_distinct(F.concat(F.lit("u"), "user_identifier")).cast("bigint").alias("approx_active_accounts")))
 
 
 def approx_product_active_accounts(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@
 ), ordered AS (
     SELECT table_name, column_name, value,
            lag(value) OVER (PARTITION BY table_name, column_name ORDER BY value) AS previous_value
-    FROM (SELECT DISTINCT * FROM key_values WHERE value IS NOT NULL)
+    FROM (SELECT * FROM key_values WHERE value IS NOT NULL)
 )
 SELECT table_name, column_name, value, previous_value FROM ordered
 WHERE previous_value IS NOT NULL AND value <> previous_value + 1

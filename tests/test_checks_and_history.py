@@ -33,7 +33,7 @@ def test_relationship_and_sequential_checks(spark):
     assert [tuple(r) for r in checks.check_relationship(child, "k", parent, "k", ["n"]).collect()] == [(2, 11)]
     keys = spark.createDataFrame([(v,) for v in [1, 2, 3, 5, 6, 6, None]], "v long")
     got = sorted(tuple(r) for r in checks.check_sequential(keys, "v", bucket_size=2).collect())
-    assert got == [(5, 3)]
+    assert got == [(5, 3), (6, 6)]
     gapless = spark.createDataFrame([(v,) for v in range(1, 50)], "v long")
     assert checks.check_sequential(gapless, "v", bucket_size=4).count() == 0
 
