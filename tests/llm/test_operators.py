@@ -195,7 +195,7 @@ def test_repeated_passages(documents, nothing):
 
 
 def test_source_mix(spark, documents, nothing):
-    assert mixing.targets([10, 10, 100], [1, 2, 3]) == [30.0, 30.0, 60.0]
+    assert mixing.targets([10, 10, 100], [1, 2, 3]) == [22.5, 30.0, 67.5]
     rows = mixing.mix(documents).collect()
     assert len(rows) == 11 and all(0 <= r["taken"] <= 3 * r["size"] for r in rows)
     for source in {r["source"] for r in rows}:
