@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ingot.functions.time import ts_lit
 from ingot.operators import checks, merge
 from ingot.operators.dedup import first_loaded
-from ingot.plans import (analytics, audit, history, ingest, maintenance, quality, replay, reports, staging,
+from ingot.plans import (analytics, audit, engagement, history, ingest, maintenance, quality, replay, reports, staging,
                          warehouse)
 from ingot.plans import dimensions as dims
 from ingot.plans.fact import assign_ids, fact_rows
@@ -142,6 +142,18 @@ def approx_product_active_accounts(spark: SparkSession, tables: str) -> DataFram
     return reports.approx_product_active_accounts(FirstLoad(spark, tables).report_rows)
 
 
+def provider_daily_flows(spark: SparkSession, tables: str) -> DataFrame:
+    return engagement.provider_daily_flows(deduplicate_feed(spark, tables))
+
+
+def provider_execution_quality(spark: SparkSession, tables: str) -> DataFrame:
+    return engagement.provider_execution_quality(deduplicate_feed(spark, tables))
+
+
+def account_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    return engagement.account_cohort_retention(daily_account_activity(spark, tables))
+
+
 # -- histories and analyses ----------------------------------------------------------------------
 
 # Run times the published history queries are stated for.

@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ingot.functions.time import ts_lit, whole_seconds_between
 from ingot.operators import checks
 from ingot.operators.scd2 import latest_per_key, scd2_backfill, scd2_snapshot
+from ingot.plans import reports
 
 
 def test_row_checks_find_planted_violations(spark):
@@ -91,3 +93,27 @@ def test_backfill_equals_daily_snapshots(spark):
         hist = scd2_snapshot(hist, cur, "k", ["stage"], t(2024, 1, d), "vf", "vt", ["k", "day", "stage"])
     assert sorted((r["k"], r["stage"], r["vf"], r["vt"]) for r in back.collect()) == \
         sorted((r["k"], r["stage"], r["vf"], r["vt"]) for r in hist.collect())
+
+
+def test_snapshot_refuses_repeated_keys(spark):
+    twice = spark.createDataFrame([(1, "New"), (1, "Active")], "account_key long, stage string")
+    result = scd2_snapshot(None, twice, "account_key", ["stage"], dt.datetime(2024, 1, 1),
+                                "valid_from", "valid_to", ["account_key", "stage"])
+    with pytest.raises(Exception, match="repeats a account_key"):
+        result.collect()
+
+
+def test_gaps_between_times_ignore_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        gap = whole_seconds_between(ts_lit("2024-01-01 00:00:00"), ts_lit("2024-04-01 00:00:01.5"))
+        assert spark.range(1).select(gap).first()[0] == 91 * 86_400 + 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_approximate_counts_include_the_empty_identifier(spark):
+    rows = [(1, dt.datetime(2024, 1, 1), u) for u in ("", "a", "a", None)]
+    orders = spark.createDataFrame(rows, "status_code int, creation_timestamp timestamp_ntz, user_identifier string")
+    assert reports.approx_daily_active_accounts(orders).first()["approx_active_accounts"] == 2
