@@ -171,15 +171,16 @@ def update_fact(spark: SparkSession, store: Store, batch: DataFrame, admit_late:
 
     One row per order (the batch's first loaded copy); orders already stored
     are removed by an anti join on (creation day, order) -- an order's
-    creation time never changes, so the join only reads the fact partitions
-    of the batch's days; unless ``admit_late``, orders created at or before
+    creation time never changes, so only the fact partitions of the batch's
+    days are read, which are named as literals; unless ``admit_late``, orders created at or before
     the stored largest ``create_date`` are dropped as late.
     """
     stored = store.read(spark, "fact_orders")
     last_id, mark = fact_marks(spark, store, admit_late)
     orders = first_loaded(batch).withColumn("create_day", F.to_date("creation_timestamp"))
     if stored is not None:
-        known = stored.select("create_day", F.col("natural_key").alias("record_id"))
+        days = [r[0] for r in batch.select(F.to_date("creation_timestamp")).distinct().collect()]
+        known = stored.where(F.col("create_day").isin(days)).select("create_day", F.col("natural_key").alias("record_id"))
         orders = orders.join(known, ["create_day", "record_id"], "left_anti")
         if not admit_late and mark is not None:
             orders = orders.where(F.col("creation_timestamp") > ts_lit(mark))
