@@ -9,7 +9,7 @@ default to the values the queries are published with and can be overridden.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ from ingot.functions.time import ts_lit
 from ingot.operators import checks, merge
 from ingot.operators.dedup import first_loaded
 from ingot.plans import (analytics, audit, engagement, history, ingest, maintenance, quality, replay, reports, staging,
-                         warehouse)
+                         statements, warehouse)
 from ingot.plans import dimensions as dims
-from ingot.plans.fact import assign_ids, fact_rows
+from ingot.plans.fact import FACT_COLUMNS, assign_ids, coded_orders, fact_rows
 from ingot.plans.staging import stage_orders as _stage
 from ingot.session import path_exists, scratch_path
 from ingot.sources.tables import Landing, read_feed, read_registry, read_source, table_path
@@ -38,9 +38,13 @@ class FirstLoad:
     def staged(self) -> DataFrame:
         return _stage(self.feed)
 
+    @cached_property
+    def customers(self) -> DataFrame:
+        return dims.build_dimension(dims.CUSTOMER, self.staged)
+
     @cached_property
     def dims(self) -> dict[str, DataFrame]:
-        return dims.build_all(self.staged)
+        return dims.build_all(self.staged, self.customers)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -49,11 +53,36 @@ class FirstLoad:
 
     @cached_property
     def report_rows(self) -> DataFrame:
-        return fact_rows(self.orders, self.dims, keep_codes=True)
+        return coded_orders(self.orders, self.customers)
+
+    @cached_property
+    def unnumbered_fact(self) -> DataFrame:
+        return fact_rows(self.orders, self.dims)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return assign_ids(fact_rows(self.orders, self.dims))
+        return assign_ids(self.unnumbered_fact)
+
+
+def _store(spark: SparkSession, root: str | None = None) -> warehouse.Store:
+    """The warehouse at ``root``, or a new one in the shared checkpoint folder."""
+    return warehouse.Store(root or scratch_path(spark, "warehouse"))
+
+
+def _merged_report(spark: SparkSession, tables: str, name: str, store_root: str | None) -> DataFrame:
+    """Compute a report over all orders, merge it into the stored one by day, and return that."""
+    build, _keys, day = reports.REPORTS[name]
+    report = build(FirstLoad(spark, tables).report_rows)
+    store = _store(spark, store_root)
+    store.overwrite_days(report, name, day)
+    return store.read_like(spark, name, report)
+
+
+def _published(spark: SparkSession, df: DataFrame, name: str, store_root: str | None = None) -> DataFrame:
+    """Write a new version of a stored table and return it."""
+    store = _store(spark, store_root)
+    store.publish(df, name)
+    return store.read(spark, name)
 
 
 # -- staging and dimensions -------------------------------------------------------------------
@@ -70,7 +99,7 @@ def deduplicate_feed(spark: SparkSession, tables: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, tables: str) -> DataFrame:
     """One key per user identifier, with the first known email."""
-    return FirstLoad(spark, tables).dims["dim_customer"]
+    return FirstLoad(spark, tables).customers
 
 
 def dim_status(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,28 +135,32 @@ def dim_provider_registry(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- fact and reports ----------------------------------------------------------------------------
 
-def fact_orders(spark: SparkSession, tables: str) -> DataFrame:
-    return FirstLoad(spark, tables).fact
+def fact_orders(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    """The order fact of a first load, written by creation day."""
+    fact = FirstLoad(spark, tables).fact
+    store = _store(spark, store_root)
+    warehouse.write_fact(store, fact, mode="overwrite")
+    return store.read_like(spark, "fact_orders", fact)
 
 
-def daily_account_activity(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.daily_account_activity(FirstLoad(spark, tables).report_rows)
+def daily_account_activity(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    return _merged_report(spark, tables, "daily_account_activity", store_root)
 
 
-def daily_account_positions(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.daily_account_positions(FirstLoad(spark, tables).report_rows)
+def daily_account_positions(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    return _merged_report(spark, tables, "daily_account_positions", store_root)
 
 
-def daily_product_activity(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.daily_product_activity(FirstLoad(spark, tables).report_rows)
+def daily_product_activity(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    return _merged_report(spark, tables, "daily_product_activity", store_root)
 
 
-def daily_product_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.daily_product_metrics(FirstLoad(spark, tables).report_rows)
+def daily_product_metrics(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    return _merged_report(spark, tables, "daily_product_metrics", store_root)
 
 
-def daily_transaction_status(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.daily_transaction_status(FirstLoad(spark, tables).report_rows)
+def daily_transaction_status(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    return _merged_report(spark, tables, "daily_transaction_status", store_root)
 
 
 def monthly_performance(spark: SparkSession, tables: str) -> DataFrame:
@@ -154,6 +187,10 @@ def account_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
     return engagement.account_cohort_retention(daily_account_activity(spark, tables))
 
 
+def account_statements(spark: SparkSession, tables: str) -> DataFrame:
+    return statements.account_statements(FirstLoad(spark, tables).report_rows)
+
+
 # -- histories and analyses ----------------------------------------------------------------------
 
 # Run times the published history queries are stated for.
@@ -171,30 +208,34 @@ def _product_activity(load: FirstLoad) -> DataFrame:
 
 
 def account_stage_backfill(spark: SparkSession, tables: str) -> DataFrame:
-    return history.account_stage_backfill(_activity(FirstLoad(spark, tables)))
+    return _published(spark, history.account_stage_backfill(_activity(FirstLoad(spark, tables))), "account_stage_history")
 
 
 def product_activity_backfill(spark: SparkSession, tables: str) -> DataFrame:
-    return history.product_activity_backfill(_product_activity(FirstLoad(spark, tables)))
+    return _published(spark, history.product_activity_backfill(_product_activity(FirstLoad(spark, tables))),
+                      "product_activity_history")
 
 
 def account_stage_history(spark: SparkSession, tables: str,
                           cutoff: dt.date = HISTORY_CUTOFF,
-                          as_of: dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    """History backfilled from days before ``cutoff``, then one snapshot at ``as_of``."""
-    activity = _activity(FirstLoad(spark, tables))
-    stored = history.account_stage_backfill(activity.where(F.col("activity_date") < F.lit(cutoff)))
-    return history.account_stage_snapshot(stored, activity, as_of)
+                          as_of: dt.datetime = SNAPSHOT_AS_OF, store_root: str | None = None) -> DataFrame:
+    """History backfilled from days before ``cutoff``, then one snapshot at ``as_of`` merged into it."""
+    store = _store(spark, store_root)
+    activity = daily_account_activity(spark, tables, store.root)
+    name = "account_stage_history"
+    stored = _published(spark, history.account_stage_backfill(activity.where(F.col("activity_date") < F.lit(cutoff))), name, store.root)
+    return _published(spark, history.account_stage_snapshot(stored, activity, as_of), name, store.root)
 
 
 def product_activity_history(spark: SparkSession, tables: str,
                              cutoff: dt.date = HISTORY_CUTOFF,
-                             as_of: dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    """Profile history backfilled from days before ``cutoff``, then one snapshot at ``as_of``."""
-    product_activity = _product_activity(FirstLoad(spark, tables))
-    stored = history.product_activity_backfill(
-        product_activity.where(F.col("detail_date") < F.lit(cutoff)))
-    return history.product_activity_snapshot(stored, product_activity, as_of)
+                             as_of: dt.datetime = SNAPSHOT_AS_OF, store_root: str | None = None) -> DataFrame:
+    """Profile history backfilled from days before ``cutoff``, then one snapshot at ``as_of`` merged into it."""
+    store = _store(spark, store_root)
+    activity = daily_product_activity(spark, tables, store.root)
+    name = "product_activity_history"
+    stored = _published(spark, history.product_activity_backfill(activity.where(F.col("detail_date") < F.lit(cutoff))), name, store.root)
+    return _published(spark, history.product_activity_snapshot(stored, activity, as_of), name, store.root)
 
 
 def stage_timeline(spark: SparkSession, tables: str) -> DataFrame:
@@ -228,24 +269,60 @@ def _replay(spark: SparkSession, tables: str) -> replay.Replay:
     return replay.Replay(read_feed(spark, table_path(tables, "order_feed")))
 
 
-def dim_customer_incremental(spark: SparkSession, tables: str) -> DataFrame:
-    return _replay(spark, tables).dimension(dims.CUSTOMER)
+def _dimension_by_runs(spark: SparkSession, tables: str, spec: dims.Dimension, store_root: str | None) -> DataFrame:
+    """A dimension of all earlier runs, to which the newest run's members are appended."""
+    earlier, batch, _ = warehouse.split_last_run(read_feed(spark, table_path(tables, "order_feed")))
+    store = _store(spark, store_root)
+    store.replace(replay.Replay(earlier).dimension(spec), spec.name)
+    store.append(dims.update_dimension(spec, store.read(spark, spec.name), _stage(batch)), spec.name)
+    return store.read(spark, spec.name)
+
+
+def dim_customer_incremental(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    return _dimension_by_runs(spark, tables, dims.CUSTOMER, store_root)
 
 
-def dim_category_incremental(spark: SparkSession, tables: str) -> DataFrame:
-    return _replay(spark, tables).dimension(dims.CATEGORY)
+def dim_category_incremental(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    return _dimension_by_runs(spark, tables, dims.CATEGORY, store_root)
 
 
-def fact_orders_incremental(spark: SparkSession, tables: str) -> DataFrame:
-    return _replay(spark, tables).fact()
+def fact_orders_incremental(spark: SparkSession, tables: str, admit_late: bool = False,
+                            store_root: str | None = None) -> DataFrame:
+    """The stored fact after every load run, the newest one appended by the regular steps."""
+    store = _store(spark, store_root)
+    warehouse.append_last_run(spark, store, read_feed(spark, table_path(tables, "order_feed")), admit_late)
+    return store.read(spark, "fact_orders").select(*FACT_COLUMNS)
 
 
 def fact_orders_admit_late(spark: SparkSession, tables: str) -> DataFrame:
-    return _replay(spark, tables).fact(admit_late=True)
+    return fact_orders_incremental(spark, tables, admit_late=True)
 
 
-def daily_account_activity_incremental(spark: SparkSession, tables: str) -> DataFrame:
-    return _replay(spark, tables).account_activity()
+def daily_account_activity_incremental(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    """The stored activity report after every load run, the newest one merged by the regular steps."""
+    store = _store(spark, store_root)
+    name = "daily_account_activity"
+    warehouse.append_last_run(spark, store, read_feed(spark, table_path(tables, "order_feed")), report_names=[name])
+    report = store.read(spark, name)
+    day = "activity_date"
+    return report.select("account_key", day, *[c for c in report.columns if c not in ("account_key", day)])
+
+
+def stage_history_replay(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    """Account stages as a snapshot after every load run records them.
+
+    The runs before the newest are replayed in one pass; the newest is merged
+    into the stored history as a snapshot at its own time.
+    """
+    feed = read_feed(spark, table_path(tables, "order_feed"))
+    earlier, _batch, run_time = warehouse.split_last_run(feed)
+    store, name = _store(spark, store_root), "account_stage_history"
+    before = replay.Replay(earlier)
+    store.publish(before.stage_history(before.account_activity()), name)
+    if run_time is None:
+        return store.read(spark, name)
+    activity = replay.Replay(feed).account_activity()
+    return _published(spark, history.account_stage_snapshot(store.read(spark, name), activity, run_time), name, store.root)
 
 
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
@@ -258,7 +335,7 @@ def load_run_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def reconcile_staging_fact(spark: SparkSession, tables: str) -> DataFrame:
     rep = _replay(spark, tables)
-    return audit.reconcile_staging_fact(rep.feed, rep.fact())
+    return audit.reconcile_staging_fact(rep.feed, rep.fact_rows())
 
 
 def reconcile_balances(spark: SparkSession, tables: str) -> DataFrame:
@@ -268,7 +345,7 @@ def reconcile_balances(spark: SparkSession, tables: str) -> DataFrame:
 
 def check_category_used(spark: SparkSession, tables: str) -> DataFrame:
     rep = _replay(spark, tables)
-    return quality.unused_categories(rep.dimension(dims.CATEGORY), rep.fact())
+    return quality.unused_categories(rep.dims["dim_category"], rep.fact_rows())
 
 
 def check_sequential_keys(spark: SparkSession, tables: str) -> DataFrame:
@@ -302,6 +379,16 @@ def extract_load(spark: SparkSession, tables: str, as_of: dt.datetime = EXTRACT_
     return landing.run_rows(spark, run_key_ref)
 
 
+def sync_changed_orders(spark: SparkSession, tables: str, as_of: dt.datetime = EXTRACT_AS_OF,
+                        store_root: str | None = None) -> DataFrame:
+    """Merge new and changed source orders into the stored table of current orders."""
+    store, name = _store(spark, store_root), "current_orders"
+    landed = ingest.newest_landed(read_feed(spark, table_path(tables, "order_feed")))
+    stored = _published(spark, landed, name, store.root)
+    source = read_source(spark, table_path(tables, "order_source"))
+    return _published(spark, ingest.sync_changed_orders(stored, source, as_of), name, store.root)
+
+
 def source_freshness(spark: SparkSession, tables: str, as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
     return checks.source_freshness(read_feed(spark, table_path(tables, "order_feed")),
                                    "creation_timestamp", as_of)
@@ -362,16 +449,16 @@ def check_accepted_values(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def check_accepted_range(spark: SparkSession, tables: str) -> DataFrame:
-    return quality.fact_ranges(FirstLoad(spark, tables).fact)
+    return quality.fact_ranges(FirstLoad(spark, tables).unnumbered_fact)
 
 
 def check_business_rules(spark: SparkSession, tables: str, as_of: dt.datetime = RULES_AS_OF) -> DataFrame:
-    return quality.fact_rules(FirstLoad(spark, tables).fact, as_of)
+    return quality.fact_rules(FirstLoad(spark, tables).unnumbered_fact, as_of)
 
 
 def check_relationships(spark: SparkSession, tables: str) -> DataFrame:
     load = FirstLoad(spark, tables)
-    return quality.fact_relationships(load.fact, load.dims)
+    return quality.fact_relationships(load.unnumbered_fact, load.dims)
 
 
 def check_positive(spark: SparkSession, tables: str) -> DataFrame:
@@ -386,6 +473,17 @@ def check_history_sequence(spark: SparkSession, tables: str) -> DataFrame:
                                     history.product_activity_backfill(_product_activity(load)))
 
 
+def check_warehouse_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Column tests of the first load's dimensions, fact and histories, one row per test."""
+    load = FirstLoad(spark, tables)
+    members = {name: df for name, df in load.dims.items() if name != "dim_provider"}
+    members["dim_provider_registry"] = dims.enrich_providers(load.dims["dim_provider"],
+                                                             read_registry(spark, table_path(tables, "provider_registry")))
+    histories = {"account_stage_backfill": account_stage_backfill(spark, tables),
+                 "product_activity_backfill": product_activity_backfill(spark, tables)}
+    return quality.table_tests(members, load.fact, histories)
+
+
 # -- maintenance -----------------------------------------------------------------------------------
 
 WINDOW_AS_OF = dt.datetime(2024, 3, 29, 2, 0, 0)
@@ -418,6 +516,18 @@ def apply_retention(spark: SparkSession, tables: str, as_of: dt.datetime = RETEN
     return maintenance.apply_retention(FirstLoad(spark, tables).fact, "create_date", as_of, months)
 
 
+RETENTION_DATES = (dt.date(2025, 2, 15), dt.date(2027, 2, 15))
+
+
+def retain_reports_dimensions(spark: SparkSession, tables: str, dates: tuple[dt.date, ...] = RETENTION_DATES,
+                              store_root: str | None = None) -> DataFrame:
+    """What retention keeps of each report and dimension at each run date, written beside the stored tables."""
+    store = _store(spark, store_root)
+    warehouse.load_tables(spark, store, read_feed(spark, table_path(tables, "order_feed")))
+    kept = [maintenance.retain_tables(spark, store, scratch_path(spark, f"retained-{day}"), day) for day in dates]
+    return reduce(DataFrame.unionByName, kept)
+
+
 # -- the stored warehouse ---------------------------------------------------------------------
 
 REFRESH_AS_OF = dt.datetime(2024, 4, 1, 6, 0, 0)

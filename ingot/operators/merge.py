@@ -71,6 +71,15 @@ def schema_sync(target: DataFrame, new: DataFrame) -> DataFrame:
     return old.unionByName(new)
 
 
+def merge_changed(stored: DataFrame, run: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stored table after a run whose columns differ: the run's columns win, rows are replaced or inserted by key.
+
+    Stored rows that stay keep their values, with NULL in the run's new columns;
+    columns that the run lacks are dropped.
+    """
+    return merge_upsert(schema_ignore(run, stored), run, keys)
+
+
 def append_with_schema_ignore(target: DataFrame, new: DataFrame) -> DataFrame:
     """The target's rows plus the batch fitted to the target's schema."""
     return target.unionByName(schema_ignore(target, new))

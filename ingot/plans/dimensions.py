@@ -225,14 +225,15 @@ def _code_members(spec: Dimension, combos: DataFrame, batch_order: str | None) -
     return grouped.drop("_rows") if "_rows" in grouped.columns else grouped
 
 
-def build_all(staged: DataFrame) -> dict[str, DataFrame]:
+def build_all(staged: DataFrame, customers: DataFrame | None = None) -> dict[str, DataFrame]:
     """All six dimensions of a first load, by name.
 
     Customers come from their own aggregation (they grow with the data);
-    the five code tables come from the shared code combinations.
+    the five code tables come from the shared code combinations.  ``customers``
+    is the customer dimension where it is already built.
     """
     combos = code_combinations(staged)
-    out = {CUSTOMER.name: build_dimension(CUSTOMER, staged)}
+    out = {CUSTOMER.name: build_dimension(CUSTOMER, staged) if customers is None else customers}
     for spec in CODE_DIMENSIONS:
         out[spec.name] = assign_keys(spec, _code_members(spec, combos, None), start=0)
     return out

@@ -80,6 +80,19 @@ def fact_rows(orders: DataFrame, dims: dict[str, DataFrame],
     return out
 
 
+def coded_orders(orders: DataFrame, dim_customer: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Staged orders with their account's key, as the reports read them.
+
+    Status, side, product and pair stand on each order as codes, equal to those
+    of the dimension members they point at, so only customers are looked up.
+    """
+    rows = orders.select(
+        "user_identifier", F.col("financial_event_id").alias("natural_key"), F.col("created_at").alias("create_date"),
+        "base_amount", "fee_amount", "execution_price", "status_code", F.col("order_direction").alias("direction_code"),
+        trim_key("base_currency").alias("product_type"), trim_key("trading_pair").alias("category_level_3"), *carry)
+    return _lookup(rows, dim_customer, [("user_identifier", "user_identifier")], "account_key").drop("user_identifier")
+
+
 def assign_ids(rows: DataFrame, start: int = 0, order_prefix: list[str] | None = None) -> DataFrame:
     """Gapless ids after ``start`` in ((prefix,) create_date, natural_key) order."""
     order = [*(order_prefix or []), "create_date", "natural_key"]

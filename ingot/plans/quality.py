@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.functions.labels import account_stage, activity_profile
+from ingot.functions.labels import account_stage, activity_profile, status_label
 from ingot.functions.time import ts_lit
 from ingot.operators import checks
 
@@ -138,6 +139,65 @@ def history_rules(stage_history: DataFrame, profile_history: DataFrame) -> dict[
     }
 
 
+# Columns of dimensions and histories that may be NULL.
+OPTIONAL_COLUMNS = {"category_level_4", "is_active", "insert_timestamp", "scd_id", "stage_valid_to", "activity_valid_to"}
+
+
+def required_columns(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c not in OPTIONAL_COLUMNS]
+
+
+def wrong_labels(df: DataFrame) -> dict[str, Column]:
+    """Per label column of ``df``, whether a row's label breaks the rule for its own values."""
+    rules = {
+        "provider_status": lambda: ~F.col("provider_status").isin("Active", "Inactive", "Suspended"),
+        "status_detail": lambda: ~F.col("status_detail").eqNullSafe(status_label("status_code")),
+        "account_stage": lambda: ~F.col("account_stage").eqNullSafe(account_stage("activity_day_number")),
+        "activity_profile": lambda: ~F.col("activity_profile").eqNullSafe(
+            activity_profile("total_transactions", "unique_products")),
+    }
+    return {c: F.coalesce(rule(), F.lit(False)) for c, rule in rules.items() if c in df.columns}
+
+
+UNIQUE_COLUMNS = {
+    "dim_customer": [["account_key"], ["user_identifier"]],
+    "dim_status": [["approval_key"], ["status_code"]],
+    "dim_side": [["direction_key"], ["direction_code"]],
+    "dim_order_type": [["operation_key"], ["operation_code"]],
+    "dim_category": [["category_key"], ["product_type", "category_level_3", "category_level_4"]],
+    "dim_provider_registry": [["provider_key"], ["provider_code"]],
+    "fact_orders": [["id"], ["natural_key"], ["natural_key", "create_date"]],
+}
+
+
+def table_tests(dims: Mapping[str, DataFrame], fact: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
+    """Failures of the column tests on dimensions, fact and histories, passing tests included.
+
+    The row tests of a table are counted together in one pass over it.
+    """
+    counts = []
+
+    def add(table: str, counted: DataFrame, tests: list[tuple[str, str]]) -> None:
+        rows = F.array(*[F.struct(F.lit(test).alias("test_name"), F.lit(column).alias("column_name"),
+                                  F.col(f"_{i}").alias("failures")) for i, (test, column) in enumerate(tests)])
+        counts.append(counted.select(F.lit(table).alias("table_name"), F.inline(rows)))
+
+    for table, df in {**dims, **histories}.items():
+        tests = {("not_null", c): F.col(c).isNull() for c in required_columns(df)}
+        tests |= {("label", c): broken for c, broken in wrong_labels(df).items()}
+        add(table, df.agg(*[F.count_if(broken).alias(f"_{i}") for i, broken in enumerate(tests.values())]), list(tests))
+    for table, df in histories.items():
+        unknown = df.join(dims["dim_customer"].select("account_key"), "account_key", "left_anti")
+        add(table, unknown.agg(F.count("*").alias("_0")), [("relationship", "account_key")])
+    for table, df in {**dims, "fact_orders": fact}.items():
+        for columns in UNIQUE_COLUMNS[table]:
+            repeated = (checks.check_unique(df, columns[0]) if len(columns) == 1
+                        else checks.check_unique_combination(df, columns))
+            add(table, repeated.agg(F.count("*").alias("_0")), [("unique", ",".join(columns))])
+    return (reduce(DataFrame.unionByName, counts)
+            .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")))
+
+
 @dataclass(frozen=True)
 class Check:
     """One declared test: violating rows of ``violations``.
@@ -178,10 +238,10 @@ def declared_suite(feed: DataFrame, dims: Mapping[str, DataFrame], fact: DataFra
             ~F.col(column).isin([v for v in values if v is not None]), F.lit(False))
     accepted.setdefault("dim_provider", {})["accepted_values:provider_status"] = F.coalesce(
         ~F.col("provider_status").isin(["Active", "Inactive", "Suspended"]), F.lit(False))
-    accepted.setdefault("dim_customer", {})["not_null:user_email"] = F.col("user_email").isNull()
     for name, key in DIM_KEYS.items():
         d = dims[name]
-        rules = {f"not_null:{key}": F.col(key).isNull(), **accepted.get(name, {})}
+        rules = {**{f"not_null:{c}": F.col(c).isNull() for c in required_columns(d)}, **accepted.get(name, {}),
+                 **{f"label:{c}": broken for c, broken in wrong_labels(d).items() if c != "provider_status"}}
         suite += row_checks(name, d, rules)
         suite.append(Check(name, f"unique:{key}", checks.check_unique(d, key)))
         suite.append(Check(name, f"sequential:{key}", checks.check_sequential(d, key)))
@@ -203,6 +263,8 @@ def declared_suite(feed: DataFrame, dims: Mapping[str, DataFrame], fact: DataFra
     suite += row_checks("fact_orders", with_user, fact_rules_)
     suite.append(Check("fact_orders", "unique:id", checks.check_unique(fact, "id")))
     suite.append(Check("fact_orders", "unique:natural_key", checks.check_unique(fact, "natural_key")))
+    suite.append(Check("fact_orders", "unique:natural_key,create_date",
+                       checks.check_unique_combination(fact, ["natural_key", "create_date"])))
     suite.append(Check("fact_orders", "sequential:id", checks.check_sequential(fact, "id")))
     rel = fact_relationships(fact, dims).select(F.concat(F.lit("relationship:"), "column_name").alias("check_name"))
     suite += [Check("fact_orders", f"relationship:{c}", group=rel) for c, _ in FACT_LINKS]
@@ -213,8 +275,8 @@ def declared_suite(feed: DataFrame, dims: Mapping[str, DataFrame], fact: DataFra
         suite.append(Check(table, "relationship:account_key",
                            checks.check_relationship(hist, "account_key", dims["dim_customer"], "account_key",
                                                      ["account_key"])))
-        suite += row_checks(table, hist, {"not_null:account_key": F.col("account_key").isNull(),
-                                          f"not_null:{key}": F.col(key).isNull()})
+        suite += row_checks(table, hist, {**{f"not_null:{c}": F.col(c).isNull() for c in required_columns(hist)},
+                                          **{f"label:{c}": broken for c, broken in wrong_labels(hist).items()}})
         suite.append(Check(table, "unique:scd_id", checks.check_unique(hist, "scd_id")))
         suite.append(Check(table, "history_sequence", checks.check_history_sequence(hist, "account_key", key, end)))
         suite.append(Check(table, "expressions", rule_frames[table]))

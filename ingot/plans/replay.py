@@ -21,14 +21,18 @@ the data, and adaptive execution broadcasts it once its size is measured.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingot.functions.labels import balance_status, order_day
 from ingot.operators.dedup import first_per_key
+from ingot.operators.scd2 import scd2_backfill
 from ingot.plans import dimensions as dims
 from ingot.plans import reports
-from ingot.plans.fact import FACT_COLUMNS, assign_ids, fact_rows
+from ingot.plans.fact import FACT_COLUMNS, assign_ids, coded_orders, fact_rows
+from ingot.plans.history import PROFILE_COLUMNS, STAGE_COLUMNS
 from ingot.plans.reports import completed, daily_account_activity
 from ingot.plans.staging import stage_orders
 
@@ -82,7 +86,15 @@ class Replay:
         return stage_orders(self.seq_feed, carry=["run_seq"])
 
     def dimension(self, spec: dims.Dimension) -> DataFrame:
-        return self.dims[spec.name]
+        if hasattr(self, "_dims"):
+            return self._dims[spec.name]
+        return dims.replay_dimension(spec, self.staged(), "run_seq")
+
+    @cached_property
+    def coded_rows(self) -> DataFrame:
+        """The fact's orders as the reports read them, with their admission ``run_seq``."""
+        staged = stage_orders(self.admitted(), carry=["run_seq"])
+        return coded_orders(staged, self.dimension(dims.CUSTOMER), carry=["run_seq"])
 
     @property
     def dims(self) -> dict[str, DataFrame]:
@@ -134,12 +146,12 @@ class Replay:
         Day numbers count every active day of the final fact: no order that
         enters after a day was written falls on an earlier day.
         """
-        rows = self.fact_rows(keep_codes=True)
+        rows = self.coded_rows
         return daily_account_activity(self._written(rows), day_history=rows)
 
     def report(self, name: str) -> DataFrame:
         """Any of the five daily reports as merged run by run."""
-        rows = self.fact_rows(keep_codes=True)
+        rows = self.coded_rows
         if name == "daily_account_activity":
             return daily_account_activity(self._written(rows), day_history=rows)
         if name == "daily_account_positions":
@@ -148,6 +160,33 @@ class Replay:
             return reports.daily_transaction_status(self._written(rows, completed_only=False))
         return reports.REPORTS[name][0](self._written(rows))
 
+    def snapshot_history(self, name: str, report: DataFrame, check: str, valid_from: str, valid_to: str,
+                         columns: list[str]) -> DataFrame:
+        """The history that a snapshot after every run builds from a stored daily report.
+
+        ``report`` is the report ``name`` as merged run by run.  Each of its days was
+        written by the first run that reached it, so after a run an account's latest
+        row is the last one that this run wrote, or else the one known before.
+        Versions start at the run's time.
+        """
+        day = reports.REPORTS[name][2]
+        days = (self._written(self.coded_rows).groupBy(order_day("create_date").alias(day))
+                .agg(F.min("run_seq").alias("run_seq")).join(self.runs.select("run_seq", "first_loaded_at"), "run_seq"))
+        last_of_run = Window.partitionBy("account_key", "run_seq").orderBy(F.col(day).desc())
+        seen = (report.join(days, day).withColumn("_turn", F.row_number().over(last_of_run))
+                .where("_turn = 1"))
+        return scd2_backfill(seen, "account_key", "first_loaded_at", [check], valid_from, valid_to, columns)
+
+    def stage_history(self, activity: DataFrame) -> DataFrame:
+        """Account stages as a snapshot after every run would have recorded them."""
+        return self.snapshot_history("daily_account_activity", activity, "account_stage",
+                                     "stage_valid_from", "stage_valid_to", STAGE_COLUMNS)
+
+    def profile_history(self, product_activity: DataFrame) -> DataFrame:
+        """Trading profiles as a snapshot after every run would have recorded them."""
+        return self.snapshot_history("daily_product_activity", product_activity, "activity_profile",
+                                     "activity_valid_from", "activity_valid_to", PROFILE_COLUMNS)
+
     def _positions(self, rows: DataFrame) -> DataFrame:
         """Running positions as merged run by run: each stored day adds its own
         counted orders to the complete totals of the account's earlier days."""

@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +33,13 @@ from ingot.plans import dimensions as dims
 from ingot.plans import history, ingest, quality, reports
 from ingot.plans.fact import assign_ids, fact_rows, report_input
 from ingot.plans.staging import stage_orders
+from ingot.session import together
 from ingot.sources.tables import Landing
 
 log = logging.getLogger(__name__)
 
 HISTORIES = ("account_stage_history", "product_activity_history")
-VERSIONED = (*HISTORIES, "quality", "fact_marks")
+VERSIONED = (*HISTORIES, "quality", "fact_marks", "current_orders")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,6 +69,10 @@ class Store:
             return None
         return spark.read.parquet(self.path(name))
 
+    def read_like(self, spark: SparkSession, name: str, like: DataFrame) -> DataFrame:
+        """A stored table with the columns of ``like``, also while it has no rows."""
+        return spark.read.schema(like.schema).parquet(self.path(name)).select(*like.columns)
+
     def append(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
         writer = df.write.mode("append")
         if partition_by:
@@ -135,13 +141,13 @@ class Store:
 
 
 def by_day(df: DataFrame, day: str) -> DataFrame:
-    """Range-partition rows by day before a partitioned write.
+    """Range-partition rows by day, then by their first other column, before a partitioned write.
 
     Each task then holds a contiguous run of days and writes a file or two
-    per day, instead of every task writing a file for every day; a day
-    larger than a partition is split across tasks by the range sampling.
+    per day, instead of every task writing a file for every day; the second
+    column splits a day larger than a partition across tasks.
     """
-    return df.repartitionByRange(F.col(day))
+    return df.repartitionByRange(day, *[c for c in df.columns if c != day][:1])
 
 
 def _dims(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
@@ -155,15 +161,14 @@ def _report_rows(spark: SparkSession, store: Store) -> DataFrame:
 
 def update_dimensions(spark: SparkSession, store: Store, staged_batch: DataFrame) -> dict[str, int]:
     """Append each dimension's new members; returns how many each gained."""
-    added = {}
-    for spec in dims.DIMENSIONS:
-        existing = store.read(spark, spec.name)
-        new = dims.update_dimension(spec, existing, staged_batch)
+    def update(spec: dims.Dimension) -> tuple[str, int]:
+        new = dims.update_dimension(spec, store.read(spark, spec.name), staged_batch)
         count = new.count()
         if count:
             store.append(new, spec.name)
-        added[spec.name] = count
-    return added
+        return spec.name, count
+
+    return dict(together(update, dims.DIMENSIONS))
 
 
 def update_fact(spark: SparkSession, store: Store, batch: DataFrame, admit_late: bool = False) -> int:
@@ -241,8 +246,8 @@ def write_fact(store: Store, fact: DataFrame, mode: str) -> None:
      .write.mode(mode).partitionBy("create_day").parquet(store.path("fact_orders")))
 
 
-def update_reports(spark: SparkSession, store: Store) -> dict[str, int]:
-    """Merge each report's days after its stored maximum.
+def update_reports(spark: SparkSession, store: Store, names: Iterable[str] = tuple(reports.REPORTS)) -> None:
+    """Merge each named report's days after its stored maximum.
 
     Reports with running windows (day numbers, running totals) are computed
     over the whole fact and filtered afterwards, so their windows see every
@@ -250,8 +255,9 @@ def update_reports(spark: SparkSession, store: Store) -> dict[str, int]:
     partitions.
     """
     rows = _report_rows(spark, store)
-    written = {}
-    for name, (build, _keys, day) in reports.REPORTS.items():
+
+    def update(name: str) -> None:
+        build, _keys, day = reports.REPORTS[name]
         days = store.partition_values(spark, name, day)
         mark = dt.date.fromisoformat(max(days)) if days else None
         windowed = name in ("daily_account_activity", "daily_account_positions")
@@ -261,11 +267,9 @@ def update_reports(spark: SparkSession, store: Store) -> dict[str, int]:
         computed = build(source)
         if mark is not None:
             computed = computed.where(F.col(day) > F.lit(mark))
-        n = computed.count()
-        if n:
-            store.overwrite_days(computed, name, day)
-        written[name] = n
-    return written
+        store.overwrite_days(computed, name, day)
+
+    together(update, names)
 
 
 def update_histories(spark: SparkSession, store: Store, as_of: dt.datetime) -> None:
@@ -300,9 +304,7 @@ def refresh(spark: SparkSession, store: Store, landing: Landing, source: DataFra
     if source is not None:
         ingest.extract_load(landing, source, as_of, run_key_ref)
     batch = landing.run_rows(spark, run_key_ref)
-    update_dimensions(spark, store, stage_orders(batch))
-    update_fact(spark, store, batch)
-    update_reports(spark, store)
+    apply_run(spark, store, batch)
     update_histories(spark, store, as_of)
     return run_quality(spark, store, landing.read(spark), as_of)
 
@@ -313,22 +315,25 @@ def full_refresh(spark: SparkSession, store: Store, feed: DataFrame, as_of: dt.d
     Histories are rebuilt in one pass over all active days.  Stored state is
     replaced, not read.
     """
+    load_tables(spark, store, feed)
+    store.publish(history.account_stage_backfill(store.read(spark, "daily_account_activity")),
+                  "account_stage_history")
+    store.publish(history.product_activity_backfill(store.read(spark, "daily_product_activity")),
+                  "product_activity_history")
+    return run_quality(spark, store, feed, as_of)
+
+
+def load_tables(spark: SparkSession, store: Store, feed: DataFrame) -> None:
+    """Write the dimensions, the fact and the five reports of a first load."""
     staged = stage_orders(feed)
     built = dims.build_all(staged)
-    for name, df in built.items():
-        store.replace(df, name)
+    together(lambda name: store.replace(built[name], name), built)
     stored_dims = _dims(spark, store)
     fact = assign_ids(fact_rows(stage_orders(first_loaded(feed)), stored_dims))
     write_fact(store, fact, mode="overwrite")
     _remark_fact(spark, store)
     rows = _report_rows(spark, store)
-    for name, (build, _keys, day) in reports.REPORTS.items():
-        store.write_days(build(rows), name, day)
-    store.publish(history.account_stage_backfill(store.read(spark, "daily_account_activity")),
-                  "account_stage_history")
-    store.publish(history.product_activity_backfill(store.read(spark, "daily_product_activity")),
-                  "product_activity_history")
-    return run_quality(spark, store, feed, as_of)
+    together(lambda name: store.write_days(reports.REPORTS[name][0](rows), name, reports.REPORTS[name][2]), reports.REPORTS)
 
 
 def summary(spark: SparkSession, store: Store) -> DataFrame:
@@ -351,19 +356,60 @@ def write_replay(spark: SparkSession, store: Store, feed: DataFrame, as_of: dt.d
     from ingot.plans.replay import Replay
 
     rep = Replay(feed)
-    for spec in dims.DIMENSIONS:
-        store.replace(rep.dimension(spec), spec.name)
-    write_fact(store, rep.fact(), mode="overwrite")
-    _remark_fact(spark, store)
+    _write_replayed_fact(spark, store, rep)
     for name, (_build, _keys, day) in reports.REPORTS.items():
         store.write_days(rep.report(name), name, day)
-    store.publish(history.account_stage_backfill(store.read(spark, "daily_account_activity")),
-                  "account_stage_history")
-    store.publish(history.product_activity_backfill(store.read(spark, "daily_product_activity")),
-                  "product_activity_history")
+    store.publish(rep.stage_history(store.read(spark, "daily_account_activity")), "account_stage_history")
+    store.publish(rep.profile_history(store.read(spark, "daily_product_activity")), "product_activity_history")
     return run_quality(spark, store, feed, as_of)
 
 
+def _write_replayed_fact(spark: SparkSession, store: Store, rep, admit_late: bool = False) -> None:
+    together(lambda name: store.replace(rep.dims[name], name), rep.dims)
+    write_fact(store, rep.fact(admit_late), mode="overwrite")
+    _remark_fact(spark, store)
+
+
+def split_last_run(feed: DataFrame) -> tuple[DataFrame, DataFrame, dt.datetime | None]:
+    """The rows of all load runs but the newest, the newest run's rows, and its time."""
+    from ingot.plans.replay import load_runs
+
+    last = load_runs(feed).orderBy(F.desc("run_seq")).select("run_key_ref", "first_loaded_at").first()
+    if last is None:
+        return feed, feed, None
+    is_last = F.col("run_key_ref") == last["run_key_ref"]
+    return feed.where(~is_last), feed.where(is_last), last["first_loaded_at"]
+
+
+def append_last_run(spark: SparkSession, store: Store, feed: DataFrame, admit_late: bool = False,
+                    report_names: Iterable[str] = ()) -> DataFrame:
+    """Bring a warehouse to the state after every load run; returns the newest run's rows.
+
+    Dimensions, fact and the named reports of the earlier runs are written in one
+    pass.  The newest run then goes through the regular incremental steps, which
+    can be repeated after a stop.
+    """
+    from ingot.plans.replay import Replay
+
+    earlier, batch, _ = split_last_run(feed)
+    if not earlier.isEmpty():
+        rep = Replay(earlier)
+        _write_replayed_fact(spark, store, rep, admit_late)
+        for name in report_names:
+            store.write_days(rep.report(name), name, reports.REPORTS[name][2])
+    apply_run(spark, store, batch, admit_late, report_names)
+    return batch
+
+
+def apply_run(spark: SparkSession, store: Store, batch: DataFrame, admit_late: bool = False,
+              report_names: Iterable[str] = tuple(reports.REPORTS)) -> None:
+    """Maintain dimensions, fact and reports from one run's landed rows."""
+    update_dimensions(spark, store, stage_orders(batch))
+    update_fact(spark, store, batch, admit_late)
+    if report_names:
+        update_reports(spark, store, report_names)
+
+
 def replay_runs(spark: SparkSession, store: Store, landing: Landing, runs: list[str],
                 as_of_of_run) -> None:
     """Apply load runs one at a time through :func:`refresh` (no extract).
@@ -372,7 +418,4 @@ def replay_runs(spark: SparkSession, store: Store, landing: Landing, runs: list[
     :func:`write_replay`; it costs a chain of jobs per run.
     """
     for run in runs:
-        batch = landing.run_rows(spark, run)
-        update_dimensions(spark, store, stage_orders(batch))
-        update_fact(spark, store, batch)
-        update_reports(spark, store)
+        apply_run(spark, store, landing.run_rows(spark, run))
