@@ -161,15 +161,17 @@ def build_dimension(spec: Dimension, staged: DataFrame) -> DataFrame:
     return assign_keys(spec, candidates(spec, staged), start=0)
 
 
-def update_dimension(spec: Dimension, existing: DataFrame | None, batch: DataFrame) -> DataFrame:
+def update_dimension(spec: Dimension, existing: DataFrame | None, batch: DataFrame,
+                     batch_order: str | None = None) -> DataFrame:
     """The batch's new members, keyed after the largest stored key.
 
     The result holds only new rows, to be appended to the stored dimension;
     existing members are never rewritten.  Applying the same batch twice
-    yields no new rows the second time.
+    yields no new rows the second time.  ``batch_order`` names the run sequence
+    of a batch of several runs, whose members are keyed run by run.
     """
-    fresh = new_members(candidates(spec, batch), existing, spec.natural_names)
-    return assign_keys(spec, fresh, start=max_key(existing, spec.key))
+    fresh = new_members(candidates(spec, batch, batch_order), existing, spec.natural_names)
+    return assign_keys(spec, fresh, start=max_key(existing, spec.key), batch_order=batch_order)
 
 
 def replay_dimension(spec: Dimension, staged_with_batch: DataFrame, batch_order: str,

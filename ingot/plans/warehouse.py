@@ -32,6 +32,7 @@ from ingot.operators.dedup import first_loaded
 from ingot.plans import dimensions as dims
 from ingot.plans import history, ingest, quality, reports
 from ingot.plans.fact import assign_ids, fact_rows, report_input
+from ingot.plans.replay import Replay, first_arrivals, is_late, load_runs, sequenced
 from ingot.plans.staging import stage_orders
 from ingot.session import together
 from ingot.sources.tables import Landing
@@ -160,9 +161,9 @@ def _report_rows(spark: SparkSession, store: Store) -> DataFrame:
 
 
 def update_dimensions(spark: SparkSession, store: Store, staged_batch: DataFrame) -> dict[str, int]:
-    """Append each dimension's new members; returns how many each gained."""
+    """Append each dimension's new members, keyed by their first run (``run_seq``); returns how many each gained."""
     def update(spec: dims.Dimension) -> tuple[str, int]:
-        new = dims.update_dimension(spec, store.read(spark, spec.name), staged_batch)
+        new = dims.update_dimension(spec, store.read(spark, spec.name), staged_batch, "run_seq")
         count = new.count()
         if count:
             store.append(new, spec.name)
@@ -172,25 +173,28 @@ def update_dimensions(spark: SparkSession, store: Store, staged_batch: DataFrame
 
 
 def update_fact(spark: SparkSession, store: Store, batch: DataFrame, admit_late: bool = False) -> int:
-    """Append a batch's new orders to the stored fact; returns the number appended.
+    """Append the new orders of a batch from :func:`sequenced` to the stored fact; returns the number appended.
 
-    One row per order (the batch's first loaded copy); orders already stored
+    One row per order (the batch's first arrival), numbered run by run; orders already stored
     are removed by an anti join on (creation day, order) -- an order's
     creation time never changes, so only the fact partitions of the batch's
-    days are read, which are named as literals; unless ``admit_late``, orders created at or before
-    the stored largest ``create_date`` are dropped as late.
+    days are read, which are named as literals.  Unless ``admit_late``, orders
+    created at or before the largest creation time of the stored fact and of the
+    batch's earlier runs are dropped as late.
     """
     stored = store.read(spark, "fact_orders")
     last_id, mark = fact_marks(spark, store, admit_late)
-    orders = first_loaded(batch).withColumn("create_day", F.to_date("creation_timestamp"))
+    orders = first_arrivals(batch).withColumn("create_day", F.to_date("creation_timestamp"))
+    if not admit_late:
+        orders = orders.where(~is_late())
     if stored is not None:
         days = [r[0] for r in batch.select(F.to_date("creation_timestamp")).distinct().collect()]
         known = stored.where(F.col("create_day").isin(days)).select("create_day", F.col("natural_key").alias("record_id"))
         orders = orders.join(known, ["create_day", "record_id"], "left_anti")
         if not admit_late and mark is not None:
             orders = orders.where(F.col("creation_timestamp") > ts_lit(mark))
-    rows = fact_rows(stage_orders(orders.drop("create_day")), _dims(spark, store))
-    numbered = assign_ids(rows, start=last_id)
+    rows = fact_rows(stage_orders(orders, carry=["run_seq"]), _dims(spark, store), carry=["run_seq"])
+    numbered = assign_ids(rows, start=last_id, order_prefix=["run_seq"])
     added = numbered.agg(F.count(F.lit(1)).alias("n"), F.max("create_date").alias("top")).first()
     if added["n"]:
         write_fact(store, numbered, mode="append")
@@ -353,8 +357,6 @@ def summary(spark: SparkSession, store: Store) -> DataFrame:
 def write_replay(spark: SparkSession, store: Store, feed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Build the warehouse that the daily schedule would have built from every
     load run of ``feed``, in one pass (see :mod:`ingot.plans.replay`)."""
-    from ingot.plans.replay import Replay
-
     rep = Replay(feed)
     _write_replayed_fact(spark, store, rep)
     for name, (_build, _keys, day) in reports.REPORTS.items():
@@ -372,8 +374,6 @@ def _write_replayed_fact(spark: SparkSession, store: Store, rep, admit_late: boo
 
 def split_last_run(feed: DataFrame) -> tuple[DataFrame, DataFrame, dt.datetime | None]:
     """The rows of all load runs but the newest, the newest run's rows, and its time."""
-    from ingot.plans.replay import load_runs
-
     last = load_runs(feed).orderBy(F.desc("run_seq")).select("run_key_ref", "first_loaded_at").first()
     if last is None:
         return feed, feed, None
@@ -389,8 +389,6 @@ def append_last_run(spark: SparkSession, store: Store, feed: DataFrame, admit_la
     pass.  The newest run then goes through the regular incremental steps, which
     can be repeated after a stop.
     """
-    from ingot.plans.replay import Replay
-
     earlier, batch, _ = split_last_run(feed)
     if not earlier.isEmpty():
         rep = Replay(earlier)
@@ -403,9 +401,14 @@ def append_last_run(spark: SparkSession, store: Store, feed: DataFrame, admit_la
 
 def apply_run(spark: SparkSession, store: Store, batch: DataFrame, admit_late: bool = False,
               report_names: Iterable[str] = tuple(reports.REPORTS)) -> None:
-    """Maintain dimensions, fact and reports from one run's landed rows."""
-    update_dimensions(spark, store, stage_orders(batch))
-    update_fact(spark, store, batch, admit_late)
+    """Maintain dimensions, fact and reports from the landed rows of one run, or of several in a row.
+
+    Keys, ids and lateness follow the runs, so dimensions and fact come out alike
+    however the runs are grouped.  Reports are brought up to date once per call.
+    """
+    runs = sequenced(batch)
+    update_dimensions(spark, store, stage_orders(runs, carry=["run_seq"]))
+    update_fact(spark, store, runs, admit_late)
     if report_names:
         update_reports(spark, store, report_names)
 
