@@ -524,7 +524,8 @@ def retain_reports_dimensions(spark: SparkSession, tables: str, dates: tuple[dt.
     """What retention keeps of each report and dimension at each run date, written beside the stored tables."""
     store = _store(spark, store_root)
     warehouse.load_tables(spark, store, read_feed(spark, table_path(tables, "order_feed")))
-    kept = [maintenance.retain_tables(spark, store, scratch_path(spark, f"retained-{day}"), day) for day in dates]
+    stored = {name: store.read(spark, name) for name in ["fact_orders", *reports.REPORTS, *[d.name for d in dims.DIMENSIONS]]}
+    kept = [maintenance.retain_tables(stored, scratch_path(spark, f"retained-{day}"), day) for day in dates]
     return reduce(DataFrame.unionByName, kept)
 
 

@@ -35,6 +35,7 @@ from ingot.plans.fact import FACT_COLUMNS, assign_ids, coded_orders, fact_rows
 from ingot.plans.history import PROFILE_COLUMNS, STAGE_COLUMNS
 from ingot.plans.reports import completed, daily_account_activity
 from ingot.plans.staging import stage_orders
+from ingot.session import scratch_path
 
 RUN_ORDER = ["first_loaded_at", "run_key_ref"]
 
@@ -92,9 +93,14 @@ class Replay:
 
     @cached_property
     def coded_rows(self) -> DataFrame:
-        """The fact's orders as the reports read them, with their admission ``run_seq``."""
+        """The fact's orders as the reports read them, with their admission ``run_seq``.
+
+        Written once to the shared folder, since every report reads them several times.
+        """
         staged = stage_orders(self.admitted(), carry=["run_seq"])
-        return coded_orders(staged, self.dimension(dims.CUSTOMER), carry=["run_seq"])
+        path = scratch_path(self.feed.sparkSession, "orders")
+        coded_orders(staged, self.dimension(dims.CUSTOMER), carry=["run_seq"]).write.parquet(path)
+        return self.feed.sparkSession.read.parquet(path)
 
     @property
     def dims(self) -> dict[str, DataFrame]:

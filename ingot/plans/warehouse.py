@@ -34,7 +34,6 @@ from ingot.plans import history, ingest, quality, reports
 from ingot.plans.fact import assign_ids, fact_rows, report_input
 from ingot.plans.replay import Replay, first_arrivals, is_late, load_runs, sequenced
 from ingot.plans.staging import stage_orders
-from ingot.session import together
 from ingot.sources.tables import Landing
 
 log = logging.getLogger(__name__)
@@ -169,7 +168,7 @@ def update_dimensions(spark: SparkSession, store: Store, staged_batch: DataFrame
             store.append(new, spec.name)
         return spec.name, count
 
-    return dict(together(update, dims.DIMENSIONS))
+    return dict(map(update, dims.DIMENSIONS))
 
 
 def update_fact(spark: SparkSession, store: Store, batch: DataFrame, admit_late: bool = False) -> int:
@@ -273,7 +272,8 @@ def update_reports(spark: SparkSession, store: Store, names: Iterable[str] = tup
             computed = computed.where(F.col(day) > F.lit(mark))
         store.overwrite_days(computed, name, day)
 
-    together(update, names)
+    for name in names:
+        update(name)
 
 
 def update_histories(spark: SparkSession, store: Store, as_of: dt.datetime) -> None:
@@ -331,13 +331,15 @@ def load_tables(spark: SparkSession, store: Store, feed: DataFrame) -> None:
     """Write the dimensions, the fact and the five reports of a first load."""
     staged = stage_orders(feed)
     built = dims.build_all(staged)
-    together(lambda name: store.replace(built[name], name), built)
+    for name, df in built.items():
+        store.replace(df, name)
     stored_dims = _dims(spark, store)
     fact = assign_ids(fact_rows(stage_orders(first_loaded(feed)), stored_dims))
     write_fact(store, fact, mode="overwrite")
     _remark_fact(spark, store)
     rows = _report_rows(spark, store)
-    together(lambda name: store.write_days(reports.REPORTS[name][0](rows), name, reports.REPORTS[name][2]), reports.REPORTS)
+    for name, (build, _keys, day) in reports.REPORTS.items():
+        store.write_days(build(rows), name, day)
 
 
 def summary(spark: SparkSession, store: Store) -> DataFrame:
@@ -367,7 +369,8 @@ def write_replay(spark: SparkSession, store: Store, feed: DataFrame, as_of: dt.d
 
 
 def _write_replayed_fact(spark: SparkSession, store: Store, rep, admit_late: bool = False) -> None:
-    together(lambda name: store.replace(rep.dims[name], name), rep.dims)
+    for name, df in rep.dims.items():
+        store.replace(df, name)
     write_fact(store, rep.fact(admit_late), mode="overwrite")
     _remark_fact(spark, store)
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -62,14 +60,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def together(task: Callable, items: Iterable) -> list:
-    """Results of ``task`` for each item, with the items' Spark jobs submitted at the same time.
-
-    For a handful of independent steps: small ones do not wait for each other,
-    and executors that one step leaves idle work on the next.
-    """
-    items = list(items)
-    with ThreadPoolExecutor(max(1, len(items))) as pool:
-        return list(pool.map(task, items))
