@@ -395,12 +395,10 @@ def source_freshness(spark: SparkSession, tables: str, as_of: dt.datetime = FRES
 
 
 def schema_ignore_append(spark: SparkSession, tables: str) -> DataFrame:
-    """Append the drifted source batch to a table that keeps the landing schema."""
-    target = read_feed(spark, table_path(tables, "order_feed"))
-    batch = read_source(spark, table_path(tables, "order_source"))
-    appended = scratch_path(spark, "append")
-    merge.schema_ignore(target, batch).write.parquet(appended)
-    return target.unionByName(read_feed(spark, appended))
+    """Append the drifted source batch to the landing table, which keeps its schema; returns the whole table."""
+    landing = _scratch_landing(spark, tables)
+    landing.land(merge.schema_ignore(landing.read(spark), read_source(spark, table_path(tables, "order_source"))))
+    return landing.read(spark)
 
 
 def schema_sync_append(spark: SparkSession, tables: str) -> DataFrame:
@@ -581,11 +579,11 @@ def stream_extract_load(spark: SparkSession, tables: str, as_of: dt.datetime = E
     from ingot.streaming import jobs as streams
     from ingot.streaming.sources import source_stream
 
-    landing = read_feed(spark, table_path(tables, "order_feed"))
-    cursor = ingest.cursor_values(landing)
-    source_path = table_path(tables, "order_source")
-    schema = read_source(spark, source_path).schema
-    sink, ckpt = scratch_path(spark, "extract-sink"), scratch_path(spark, "extract-ckpt")
+    landing = _scratch_landing(spark, tables)
+    cursor = ingest.cursor_values(landing.read(spark))
+    schema = read_source(spark, table_path(tables, "order_source")).schema
+    streamed = scratch_path(spark, "landing-streamed")
     stream = source_stream(spark, tables, schema, file_pattern="order_source.parquet")
-    streams.extract_load(stream, cursor, as_of, run_key_ref, sink, ckpt)
-    return read_feed(spark, sink)
+    streams.extract_load(stream, cursor, as_of, run_key_ref, streamed, scratch_path(spark, "extract-ckpt"))
+    landing.base.append(streamed)
+    return landing.run_rows(spark, run_key_ref)

@@ -118,27 +118,42 @@ def history_sequence(stage_history: DataFrame, profile_history: DataFrame) -> Da
     return a.unionByName(b)
 
 
-def history_rules(stage_history: DataFrame, profile_history: DataFrame) -> dict[str, DataFrame]:
-    """Expression rules of the histories: valid periods, first day, stored label matches its rule."""
-    stage_rules = {
-        "valid_period": F.col("stage_valid_to").isNull() | (F.col("stage_valid_to") > F.col("stage_valid_from")),
-        "first_day_not_after_day": F.to_date("first_activity_date") <= F.col("activity_date"),
-        "stage_matches_rule": F.col("account_stage") == account_stage("activity_day_number"),
-    }
-    profile_rules = {
-        "valid_period": F.col("activity_valid_to").isNull()
-        | (F.col("activity_valid_to") > F.col("activity_valid_from")),
-        "profile_matches_rule": F.col("activity_profile")
-        == activity_profile("total_transactions", "unique_products"),
-    }
+# Per history: the counts that must be positive, and the labels that may occur.
+HISTORY_COUNTS = {
+    "account_stage_history": ["activity_day_number"],
+    "product_activity_history": ["unique_products", "unique_directions", "total_transactions"],
+}
+HISTORY_LABELS = {
+    "account_stage_history": ("account_stage", ["New Account", "First Week", "First Month", "Established"]),
+    "product_activity_history": ("activity_profile", ["Diversified Active", "Single Product Active", "Moderate Activity",
+                                                      "Low Activity"]),
+}
+
+
+def history_rules(table: str) -> dict[str, Column]:
+    """What must hold in every row of a history: its period is not empty and its label follows from its counts."""
+    if table == "account_stage_history":
+        return {
+            "valid_period": F.col("stage_valid_to").isNull() | (F.col("stage_valid_to") > F.col("stage_valid_from")),
+            "first_day_not_after_day": F.to_date("first_activity_date") <= F.col("activity_date"),
+            "stage_matches_rule": F.col("account_stage") == account_stage("activity_day_number"),
+        }
     return {
-        "account_stage_history": checks.check_expressions(stage_history, stage_rules,
-                                                          ["account_key", "stage_valid_from"]),
-        "product_activity_history": checks.check_expressions(profile_history, profile_rules,
-                                                             ["account_key", "activity_valid_from"]),
+        "valid_period": F.col("activity_valid_to").isNull() | (F.col("activity_valid_to") > F.col("activity_valid_from")),
+        "profile_matches_rule": F.col("activity_profile") == activity_profile("total_transactions", "unique_products"),
     }
 
 
+def history_row_tests(table: str, history: DataFrame) -> dict[str, Column]:
+    """Violation tests of a history's rows, all counted in one pass."""
+    label, values = HISTORY_LABELS[table]
+    tests = {f"not_null:{c}": F.col(c).isNull() for c in required_columns(history)}
+    tests[f"accepted_values:{label}"] = ~F.col(label).isin(values)
+    tests |= {f"positive:{c}": F.col(c) <= 0 for c in HISTORY_COUNTS[table]}
+    tests |= {f"expression:{name}": ~holds for name, holds in history_rules(table).items()}
+    return {name: F.coalesce(broken, F.lit(False)) for name, broken in tests.items()}
+
+
 # Columns of dimensions and histories that may be NULL.
 OPTIONAL_COLUMNS = {"category_level_4", "is_active", "insert_timestamp", "scd_id", "stage_valid_to", "activity_valid_to"}
 
@@ -232,7 +247,12 @@ def declared_suite(feed: DataFrame, dims: Mapping[str, DataFrame], fact: DataFra
                "dim_side": ["direction_code"], "dim_order_type": ["operation_code"],
                "dim_category": ["product_type", "category_level_3", "category_level_4"],
                "dim_provider": ["provider_code"]}
-    accepted = {}
+    described = {"dim_customer": ["user_identifier", "user_email"], "dim_status": ["status_code", "status_detail"],
+                 "dim_side": ["direction_code", "direction_description"],
+                 "dim_order_type": ["operation_code", "operation_description"],
+                 "dim_provider": ["provider_code", "provider_name"]}
+    accepted = {"dim_status": {"accepted_values:status_detail": F.coalesce(
+        ~F.col("status_detail").isin("Cancelled", "Completed", "Pending", "Unknown"), F.lit(False))}}
     for table, column, values in ACCEPTED_CODES:
         accepted.setdefault(table, {})[f"accepted_values:{column}"] = F.coalesce(
             ~F.col(column).isin([v for v in values if v is not None]), F.lit(False))
@@ -248,6 +268,9 @@ def declared_suite(feed: DataFrame, dims: Mapping[str, DataFrame], fact: DataFra
         cols = natural[name]
         unique = checks.check_unique(d, cols[0]) if len(cols) == 1 else checks.check_unique_combination(d, cols)
         suite.append(Check(name, f"unique:{','.join(cols)}", unique))
+        if name in described:
+            suite.append(Check(name, f"unique:{','.join(described[name])}",
+                               checks.check_unique_combination(d, described[name])))
     suite.append(Check("dim_category", "relationship_where:category_key",
                        unused_categories(dims["dim_category"], fact)))
     users = dims["dim_customer"].select("account_key", F.col("user_identifier").alias("_user"))
@@ -268,27 +291,18 @@ def declared_suite(feed: DataFrame, dims: Mapping[str, DataFrame], fact: DataFra
     suite.append(Check("fact_orders", "sequential:id", checks.check_sequential(fact, "id")))
     rel = fact_relationships(fact, dims).select(F.concat(F.lit("relationship:"), "column_name").alias("check_name"))
     suite += [Check("fact_orders", f"relationship:{c}", group=rel) for c, _ in FACT_LINKS]
-    rule_frames = history_rules(stage_history, profile_history)
-    for table, hist, key, end in [("account_stage_history", stage_history, "stage_valid_from", "stage_valid_to"),
-                                  ("product_activity_history", profile_history, "activity_valid_from",
-                                   "activity_valid_to")]:
+    for table, hist, start, end in [
+            ("account_stage_history", stage_history, "stage_valid_from", "stage_valid_to"),
+            ("product_activity_history", profile_history, "activity_valid_from", "activity_valid_to")]:
         suite.append(Check(table, "relationship:account_key",
                            checks.check_relationship(hist, "account_key", dims["dim_customer"], "account_key",
                                                      ["account_key"])))
-        suite += row_checks(table, hist, {**{f"not_null:{c}": F.col(c).isNull() for c in required_columns(hist)},
-                                          **{f"label:{c}": broken for c, broken in wrong_labels(hist).items()}})
+        suite += row_checks(table, hist, history_row_tests(table, hist))
         suite.append(Check(table, "unique:scd_id", checks.check_unique(hist, "scd_id")))
-        suite.append(Check(table, "history_sequence", checks.check_history_sequence(hist, "account_key", key, end)))
-        suite.append(Check(table, "expressions", rule_frames[table]))
-    positive = history_positive(stage_history, profile_history)
-    for table in HISTORY_TABLES:
-        suite.append(Check(table, "positive", positive.where(F.col("table_name") == table)))
+        suite.append(Check(table, "history_sequence", checks.check_history_sequence(hist, "account_key", start, end)))
     return suite
 
 
-HISTORY_TABLES = ("account_stage_history", "product_activity_history")
-
-
 def quality_report(suite: list[Check], warn_only: frozenset[str] = frozenset()) -> DataFrame:
     """``(table_name, check_name, failures, status)`` for every check, in one job.
 

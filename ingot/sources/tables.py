@@ -37,7 +37,8 @@ class Landing:
     Each run's rows are written to ``runs_dir/run_key_ref=<run>`` with dynamic
     partition overwrite, so rerunning a run (after it completed or after it
     stopped midway) replaces that run's files instead of adding copies.
-    ``base`` holds rows landed before this table was managed here.
+    ``base`` names further folders of the table: rows landed before it was managed
+    here, and those that a stream appends to.
     """
 
     runs_dir: str
