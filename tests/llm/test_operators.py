@@ -184,6 +184,20 @@ def test_benchmark_leaks(spark, documents):
     assert documents.select(F.size(decontaminate.search(documents, benchmark.limit(0))).alias("n")).agg(F.max("n")).first()[0] == 0
 
 
+def test_benchmark_item_held_by_many_documents(spark):
+    rng = random.Random(8)
+    items = [[f"w{i}x{j}" for j in range(20)] for i in range(100)]
+    rare = [w for item in items[1:] for w in item]
+    texts = []
+    for i in range(90):
+        around = [rng.choice(rare) if rng.random() < 0.3 else f"other{rng.randrange(10 ** 6)}" for _ in range(120)]
+        texts.append(" ".join(around[:20 + i] + items[0] * (i % 3 == 0) + around[20 + i:]))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    hits = table.select("doc_id", decontaminate.search(table, benchmark).alias("h")).where("exists(h, x -> x.item_id = 0)")
+    assert sorted(r["doc_id"] for r in hits.collect()) == list(range(0, 90, 3))
+
+
 def test_repeated_passages(documents, nothing):
     found = {(r["doc_id"], r["first_doc_id"]): (r["start_word"], r["end_word"]) for r in passages.repeated_passages(documents).collect()}
     assert found == {(5, 4): (0, 30_000), (8, 7): (90, 160)}
