@@ -9,8 +9,11 @@ strict patterns miss, such as numbers written in another form.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from ingot.llm.common import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
+SLOTS = 1 << 24
 Span = tuple[str, int, int]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -28,6 +32,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _PAIR_BEFORE = re.compile(r"([^\s]{1,40})[ \t]+([^\s]{1,40})[ \t]*$")
 _MARK = re.compile(r"[0-9@]\S*")
+_JOINED = re.compile(r"[^\w\s](?=[\w+])|[^\W\d](?=[\d+])")  # what may stand right before personal data inside a word
 _EDGES = ".,;:!?()[]<>\"'"
 
 
@@ -109,38 +114,42 @@ def _mentions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["pair", "kind", "instance", "strict"])
 
 
-def _occurrences(documents: DataFrame, pairs: list[str]) -> dict[str, int]:
-    """How often each word pair occurs in all texts."""
-    seconds: dict[str, set[str]] = {}
-    for pair in pairs:
-        seconds.setdefault(pair.split(" ")[0], set()).add(pair.split(" ")[1])
+def _occurrences(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """How often each word pair occurs in all texts, as ``pair`` and ``n``; other pairs may be among them.
+
+    Tasks look pairs up by checksum in a table of fixed size, whatever the number of ``pairs``.
+    """
+    taken = np.zeros(SLOTS, np.uint8)
+    taken[pairs.select(F.crc32("pair").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")).distinct().toPandas()["slot"]] = 1
+    slots = taken.tobytes()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = dict.fromkeys(pairs, 0)
+        totals: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"].dropna():
                 words = text.lower().split()
-                for first, second in zip(words, words[1:]):
-                    if first in seconds and second in seconds[first]:
-                        totals[f"{first} {second}"] += 1
+                totals.update(pair for pair in map(" ".join, zip(words, words[1:])) if slots[crc32(pair.encode()) & SLOTS - 1])
+                totals.update(pair for m in _JOINED.finditer(text)
+                              if (pair := pair_before(text, m.end())) and slots[crc32(pair.encode()) & SLOTS - 1])
+                if len(totals) > 200_000:
+                    yield pd.DataFrame(totals.items(), columns=["pair", "n"])
+                    totals.clear()
         yield pd.DataFrame(totals.items(), columns=["pair", "n"])
 
-    counted = documents.select("text").mapInPandas(count, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return {r["pair"]: r["n"] for r in counted.collect()}
+    return documents.select("text").mapInPandas(count, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-def learn_patterns(documents: DataFrame, rounds: int = 3, least_seeds: int = 5, least_share: float = 0.01,
-                   confidence: float = 0.8, followed: float = 0.5) -> dict[str, str]:
+def learn_patterns(documents: DataFrame, rounds: int = 3, least_seeds: int = 5, confidence: float = 0.8,
+                   followed: float = 0.5) -> dict[str, str]:
     """Word pairs that announce personal data, with the kind they announce.
 
     Mentions form a graph of word pairs and instances.  A pair's score is the mean
     score of its instances, an instance's the best score of its pairs; strict
     instances stay at 1.  After ``rounds`` rounds a pair is a pattern when its
-    score reaches ``confidence``, its instances' scores add up to ``least_seeds``
-    and to ``least_share`` of all links of its kind (so there are at most
-    ``1 / least_share`` patterns a kind for any corpus), and personal data follows
-    at least the share ``followed`` of all its occurrences.  Without mentions the
-    result is empty.
+    score reaches ``confidence``, its instances' scores add up to ``least_seeds``,
+    and personal data follows at least the share ``followed`` of all its
+    occurrences, however many other pairs there are.  Without mentions the result
+    is empty.
     """
     links = checkpointed(documents.select("text").mapInPandas(_mentions, "pair string, kind string, instance string, strict boolean")
                          .groupBy("pair", "kind", F.xxhash64("instance").alias("instance"), "strict")
@@ -154,16 +163,12 @@ def learn_patterns(documents: DataFrame, rounds: int = 3, least_seeds: int = 5,
             best = (links.join(trusted, ["pair", "kind"]).groupBy("kind", "instance").agg(F.max("trust").alias("trust")))
             scored = (links.join(best, ["kind", "instance"], "left")
                       .withColumn("score", F.when(F.col("strict"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))))
-    totals = {r["kind"]: r["n"] for r in links.groupBy("kind").agg(F.count("*").alias("n")).collect()}
-    enough = F.lit(False)
-    for kind, n in totals.items():
-        enough = enough | ((F.col("kind") == kind) & (F.col("support") >= max(least_seeds, least_share * n)))
-    found = pairs.where((F.col("trust") >= confidence) & enough).collect()
-    if not found:
+    likely = checkpointed(pairs.where((F.col("trust") >= confidence) & (F.col("support") >= least_seeds)))
+    if likely.isEmpty():
         return {}
-    total = _occurrences(documents, sorted({r["pair"] for r in found}))
-    return {r["pair"]: r["kind"] for r in sorted(found, key=lambda r: (r["support"], r["kind"]))
-            if r["times"] >= followed * total[r["pair"]]}
+    found = (likely.join(_occurrences(documents, likely), "pair", "left")
+             .where(F.col("times") >= followed * F.coalesce("n", F.lit(0))).collect())
+    return {r["pair"]: r["kind"] for r in sorted(found, key=lambda r: (r["support"], r["kind"]))}
 
 
 def find_spans(text: Column, patterns: dict[str, str]) -> Column:

@@ -160,6 +160,17 @@ def test_personal_data_and_learned_patterns(spark, nothing):
     assert found[30] == "please call <phone> soon" and found[31] == texts[31] and found[32] is None and found[33] == ""
 
 
+def test_rare_phrases_before_personal_data_are_learned_among_many_others(spark):
+    # Made-up phone numbers: six behind the same words, the others behind words of their own.
+    texts = [f"so ring me +1 (555) 010-{1000 + i} now" for i in range(6)] + ["ring me 0555-0101234"]
+    texts += [f"a{i} b{i} +1 (555) 020-{1000 + i} ." for i in range(900)]
+    # Often followed by a number, but far more often by other words.
+    texts += [f"of the +1 (555) 030-{1000 + i}" for i in range(8)] + ["of the day of the week"] * 20
+    texts += [f"hand it (+1 555 040-{1000 + i})" for i in range(8)] + ["hand it (over"] * 20
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert pii.learn_patterns(table) == {"ring me": "phone"}
+
+
 def test_elias_fano_and_trie_scores(spark, documents):
     values = np.sort(np.random.default_rng(1).integers(0, 10 ** 9, 5000))
     stored = succinct.EliasFano(*succinct.unpack(np.frombuffer(succinct.pack([*vars(succinct.EliasFano.of(values)).values()]) + b"\n", np.uint8)))
