@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.llm import decontaminate, language_id, language_model, mixing, passages, pii, quality, simhash, url_filter
+from ingot.llm import (decontaminate, divergence, language_id, language_model, lexical_search, minhash, mixing, passages, pii,
+                       quality, simhash, url_filter)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -77,3 +78,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that several documents share."""
     return passages.repeated_passages(_read(spark, folder, "documents"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    return minhash.near_duplicates(_read(spark, folder, "documents"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language diverge in their words."""
+    return divergence.source_divergence(_read(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    return lexical_search.search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
