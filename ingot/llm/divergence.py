@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from ingot.llm.common import checkpointed
 from ingot.session import scratch_path
 
-HELD_TERMS = 500_000
+HELD_TERMS = 1_000_000
+BROADCAST_TERMS = 500_000
 _LETTERS = bytes(b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b >= 128 else 32 for b in range(256))
 _GROUP = ["lang", "source"]
 _TERM = ["digest", "spelling"]
@@ -30,28 +31,28 @@ _SHARE = "1 + (1000000000BD * ({uses} + 2)) div (total + 2 * terms)"
 
 
 def _partial_counts(documents: DataFrame, digest_bits: int) -> DataFrame:
-    """Counts per task as ``lang, source, digest, uses, holders``, and its terms once as ``digest, term``; stored."""
-    names = ["lang", "source", "digest", "uses", "holders", "term"]
+    """Counts per task, stored: ``lang, digest, term, holders`` and in ``uses`` the count of each source."""
+    uses_type = pa.struct([("source", pa.string()), ("uses", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses: dict[tuple, Counter[bytes]] = defaultdict(Counter)
-        holders: dict[tuple, Counter[bytes]] = defaultdict(Counter)
+        uses: dict[str, dict[str, Counter[bytes]]] = defaultdict(lambda: defaultdict(Counter))
+        holders: dict[str, Counter[bytes]] = defaultdict(Counter)
 
         def flush() -> Iterator[pa.RecordBatch]:
-            digests = {t: xxhash.xxh3_64_intdigest(t) >> 64 - digest_bits for t in set().union(*uses.values())}
-
-            def digests_of(terms: Iterable[bytes]) -> pa.Array:
-                return pa.array(np.fromiter(map(digests.get, terms), np.uint64).view(np.int64))
-
-            for (lang, source), own in uses.items():
-                size = len(own)
+            for lang, terms in holders.items():
+                place = dict(zip(terms, range(len(terms))))
+                at = np.concatenate([np.fromiter(map(place.get, own), np.int64, len(own)) for own in uses[lang].values()])
+                times = np.concatenate([np.fromiter(own.values(), np.int64, len(own)) for own in uses[lang].values()])
+                source = np.repeat(np.arange(len(uses[lang])), [len(own) for own in uses[lang].values()])
+                order = np.argsort(at, kind="stable")
+                starts = np.r_[0, np.cumsum(np.bincount(at, minlength=len(terms)))].astype(np.int32)
+                counted = pa.StructArray.from_arrays([pa.array(list(uses[lang]), pa.string()).take(pa.array(source[order])),
+                                                      pa.array(times[order])], fields=list(uses_type))
+                digests = np.fromiter((xxhash.xxh3_64_intdigest(t) >> 64 - digest_bits for t in terms), np.uint64, len(terms))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, size), pa.repeat(source, size), digests_of(own), pa.array(own.values(), pa.int64(), size=size),
-                     pa.array(map(holders[lang, source].get, own), pa.int64(), size=size), pa.nulls(size, pa.string())], names)
-            size = len(digests)
-            none = pa.nulls(size, pa.string()), pa.nulls(size, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [none[0], none[0], digests_of(digests), none[1], none[1], pa.array([t.decode() for t in digests], pa.string())], names)
+                    [pa.repeat(lang, len(terms)), pa.array(digests.view(np.int64)), pa.array([t.decode() for t in terms], pa.string()),
+                     pa.array(np.fromiter(terms.values(), np.int64, len(terms))), pa.ListArray.from_arrays(pa.array(starts), counted)],
+                    ["lang", "digest", "term", "holders", "uses"])
             uses.clear()
             holders.clear()
 
@@ -59,18 +60,18 @@ def _partial_counts(documents: DataFrame, digest_bits: int) -> DataFrame:
         for batch in batches:
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
                 words = text.encode().translate(_LETTERS).split()
-                own = uses[lang, source]
+                own = uses[lang][source]
                 held -= len(own)
                 own.update(words)
                 held += len(own)
-                holders[lang, source].update(set(words))
+                holders[lang].update(set(words))
                 if held > HELD_TERMS:
                     yield from flush()
                     held = 0
         yield from flush()
 
     path = scratch_path(documents.sparkSession, "term-counts")
-    (documents.mapInArrow(count, "lang string, source string, digest long, uses long, holders long, term string")
+    (documents.mapInArrow(count, "lang string, digest long, term string, holders long, uses array<struct<source: string, uses: long>>")
      .write.parquet(path))
     return documents.sparkSession.read.parquet(path)
 
@@ -90,12 +91,11 @@ def _spelled_counts(documents: DataFrame, terms: DataFrame) -> DataFrame:
             .agg(F.sum("uses").alias("uses"), F.count("*").alias("holders")))
 
 
-def _kept_terms(counts: DataFrame, least_documents: int) -> DataFrame:
-    """``lang, source, digest, spelling, uses`` of the terms that enough documents of their language hold."""
-    frequent = (counts.groupBy("lang", *_TERM).agg(F.sum("holders").alias("holders"))
-                .where(F.col("holders") >= least_documents).select("lang", *_TERM))
-    return (counts.join(frequent, ["lang", *_TERM], "left_semi")
-            .groupBy(*_GROUP, *_TERM).agg(F.sum("uses").alias("uses")))
+def _frequent(counts: DataFrame, term: list[str], least_documents: int) -> DataFrame:
+    """``lang`` and term of the terms that enough documents of their language hold; broadcast if they are few."""
+    found = checkpointed(counts.groupBy("lang", *term).agg(F.sum("holders").alias("holders"))
+                         .where(F.col("holders") >= least_documents).select("lang", *term))
+    return F.broadcast(found) if found.count() <= BROADCAST_TERMS else found
 
 
 def _distance(p: str, q: str) -> str:
@@ -144,15 +144,18 @@ def source_divergence(documents: DataFrame, least_documents: int = 10, top_terms
     """
     documents = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in (*_GROUP, "text")])
     stored = _partial_counts(documents, digest_bits)
-    dictionary = stored.where("term is not null").select("digest", "term")
-    counts = stored.where("term is null").select(*_GROUP, "digest", F.lit("").alias("spelling"), "uses", "holders")
-    kept = checkpointed(_kept_terms(counts, least_documents))
-    shared = checkpointed(dictionary.join(kept.select("digest").distinct(), "digest", "left_semi").groupBy("digest")
-                          .agg(F.min("term").alias("low"), F.max("term").alias("high")).where("low != high").select("digest"))
+    frequent = _frequent(stored.select("lang", "digest", "holders"), ["digest"], least_documents)
+    dictionary = stored.select("lang", "digest", "term").join(frequent, ["lang", "digest"], "left_semi").select("digest", "term")
+    kept = checkpointed(stored.select("lang", "digest", "uses").join(frequent, ["lang", "digest"], "left_semi")
+                        .select("lang", "digest", F.explode("uses").alias("u")).groupBy("lang", "u.source", "digest")
+                        .agg(F.sum("u.uses").alias("uses")).select(*_GROUP, "digest", F.lit("").alias("spelling"), "uses"))
+    shared = checkpointed(dictionary.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high"))
+                          .where("low != high").select("digest"))
     if not shared.isEmpty():
         spelled = _spelled_counts(documents, dictionary.join(shared, "digest", "left_semi").distinct())
+        enough = _frequent(spelled, _TERM, least_documents)
         kept = checkpointed(kept.join(shared, "digest", "left_anti").select(*_GROUP, *_TERM, "uses")
-                            .unionByName(_kept_terms(spelled, least_documents)))
+                            .unionByName(spelled.join(enough, ["lang", *_TERM], "left_semi").select(*_GROUP, *_TERM, "uses")))
 
     whole = kept.groupBy("lang", *_TERM).agg(F.sum("uses").alias("uses"))
     of_lang = whole.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("uses").alias("lang_total"))
