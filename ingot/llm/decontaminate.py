@@ -167,6 +167,9 @@ def find_passages(words: list[bytes], index: Index, least_cosine: float, close:
             passage, at = index.passages[k], int(starts[block[i]])
             size = len(passage.words)
             region = words[max(0, at - size):at + STRETCH + size]
+            # The words in common bound the common subsequence from above.
+            if sum(map(set(region).__contains__, passage.words)) < loose * size:
+                continue
             share = common_subsequence(passage.words, region) / size
             if share >= close or share >= loose and common_subsequence(passage.answer, region) >= 0.8 * len(passage.answer):
                 found[passage.item] = max(found.get(passage.item, (0.0, 0.0)), (float(cosines[i, k]), share), key=lambda f: f[1])
