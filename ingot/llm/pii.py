@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ingot.llm.common import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
-SLOTS = 1 << 24
+SLOTS = 1 << 22
 Span = tuple[str, int, int]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -30,7 +30,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-_PAIR_BEFORE = re.compile(r"([^\s]{1,40})[ \t]+([^\s]{1,40})[ \t]*$")
+_PAIR_BEFORE = re.compile(r"(?<!\S)(\S{1,40})[ \t]+(\S{1,40})[ \t]*$")
 _MARK = re.compile(r"[0-9@]\S*")
 _JOINED = re.compile(r"[^\w\s](?=[\w+])|[^\W\d](?=[\d+])")  # what may stand right before personal data inside a word
 _EDGES = ".,;:!?()[]<>\"'"
@@ -72,8 +72,8 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def pair_before(text: str, start: int) -> str | None:
-    """The two words before a position, lower-cased, when they stand on its line."""
-    m = _PAIR_BEFORE.search(text[max(0, start - 90):start].rpartition("\n")[2])
+    """The two words before a position, lower-cased, when they stand on its line and have at most 40 characters each."""
+    m = _PAIR_BEFORE.search(text, max(0, start - 90), start)
     return f"{m[1]} {m[2]}".lower() if m else None
 
 

@@ -171,6 +171,15 @@ def test_rare_phrases_before_personal_data_are_learned_among_many_others(spark):
     assert pii.learn_patterns(table) == {"ring me": "phone"}
 
 
+def test_phrases_with_very_long_words_are_no_patterns(spark):
+    # Made-up phone numbers behind a word of 50 letters that mostly other words follow.
+    long_word = "x" * 50
+    texts = [f"{long_word} no +1 (555) 010-{1000 + i}" for i in range(8)] + [f"{long_word} no thanks"] * 200
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert pii.pair_before(f"a {long_word} no 1", 55) is None and pii.pair_before("a\nb c d", 6) == "b c"
+    assert pii.learn_patterns(table) == {}
+
+
 def test_elias_fano_and_trie_scores(spark, documents):
     values = np.sort(np.random.default_rng(1).integers(0, 10 ** 9, 5000))
     stored = succinct.EliasFano(*succinct.unpack(np.frombuffer(succinct.pack([*vars(succinct.EliasFano.of(values)).values()]) + b"\n", np.uint8)))
