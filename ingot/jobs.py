@@ -70,11 +70,11 @@ def _store(spark: SparkSession, root: str | None = None) -> warehouse.Store:
 
 
 def _merged_report(spark: SparkSession, tables: str, name: str, store_root: str | None) -> DataFrame:
-    """Compute a report over all orders, merge it into the stored one by day, and return that."""
-    build, _keys, day = reports.REPORTS[name]
+    """Compute a report over all orders, merge it into the stored one by key, and return that."""
+    build, keys, day = reports.REPORTS[name]
     report = build(FirstLoad(spark, tables).report_rows)
     store = _store(spark, store_root)
-    store.overwrite_days(report, name, day)
+    store.merge_days(report, name, keys, day)
     return store.read_like(spark, name, report)
 
 
@@ -196,6 +196,7 @@ def account_statements(spark: SparkSession, tables: str) -> DataFrame:
 # Run times the published history queries are stated for.
 HISTORY_CUTOFF = dt.date(2024, 3, 15)
 SNAPSHOT_AS_OF = dt.datetime(2024, 3, 29, 1, 0, 0)
+SOURCE_BEGINS = dt.datetime(2024, 3, 27)
 STAY_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0)
 
 
@@ -258,6 +259,23 @@ def time_in_stage(spark: SparkSession, tables: str, as_of: dt.datetime = STAY_AS
     return analytics.time_in_stage(account_stage_backfill(spark, tables), as_of)
 
 
+def stage_stay_estimate(spark: SparkSession, tables: str, as_of: dt.datetime = STAY_AS_OF) -> DataFrame:
+    return analytics.stage_stay_estimate(account_stage_backfill(spark, tables), as_of)
+
+
+def active_accounts_by_period(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    """Active accounts by day, week and 30 days, from the stored account sets of each day."""
+    store = _store(spark, store_root)
+    days = engagement.daily_account_sets(_activity(FirstLoad(spark, tables)))
+    store.overwrite_days(days, "daily_account_sets", "activity_date")
+    return engagement.active_accounts_by_period(store.read_like(spark, "daily_account_sets", days))
+
+
+def reconcile_source_landing(spark: SparkSession, tables: str) -> DataFrame:
+    return audit.reconcile_source_landing(read_feed(spark, table_path(tables, "order_feed")),
+                                          read_source(spark, table_path(tables, "order_source")), SOURCE_BEGINS)
+
+
 def daily_activity_monitor(spark: SparkSession, tables: str) -> DataFrame:
     load = FirstLoad(spark, tables)
     return analytics.daily_activity_monitor(_activity(load), _product_activity(load))
@@ -577,13 +595,11 @@ def stream_extract_load(spark: SparkSession, tables: str, as_of: dt.datetime = E
                         run_key_ref: str = EXTRACT_RUN) -> DataFrame:
     """The extract as a stream from the source table into the landing table; returns the appended rows."""
     from ingot.streaming import jobs as streams
-    from ingot.streaming.sources import source_stream
 
     landing = _scratch_landing(spark, tables)
     cursor = ingest.cursor_values(landing.read(spark))
-    schema = read_source(spark, table_path(tables, "order_source")).schema
     streamed = scratch_path(spark, "landing-streamed")
-    stream = source_stream(spark, tables, schema, file_pattern="order_source.parquet")
-    streams.extract_load(stream, cursor, as_of, run_key_ref, streamed, scratch_path(spark, "extract-ckpt"))
+    streams.extract_load(spark, table_path(tables, "order_source"), cursor, as_of, run_key_ref, streamed,
+                         scratch_path(spark, "extract-ckpt"))
     landing.base.append(streamed)
     return landing.run_rows(spark, run_key_ref)

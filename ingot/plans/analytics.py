@@ -69,3 +69,22 @@ def daily_activity_monitor(activity: DataFrame, product_activity: DataFrame) ->
                  F.count_if(F.col("activity_profile") == "Diversified Active").cast("bigint")
                  .alias("active_traders"))
             .orderBy("activity_date"))
+
+
+def stage_stay_estimate(history: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Share of stays in each stage that last beyond each length in days, and the median stay.
+
+    This is the product-limit estimate: a stay that has not ended counts as at
+    risk up to its present length instead of as ended at ``as_of``.  There is one
+    row per stage and length at which a stay ended; a stage nobody left has none.
+    Stays are counted by length before any window, so windows are short.
+    """
+    end = F.coalesce(F.to_date("stage_valid_to"), F.to_date(ts_lit(as_of)))
+    lengths = (history.groupBy("account_stage", F.date_diff(end, F.to_date("stage_valid_from")).cast("bigint").alias("stay_days"))
+               .agg(F.count("*").alias("stays"), F.count("stage_valid_to").alias("ended")))
+    stage = Window.partitionBy("account_stage")
+    longer = stage.orderBy(F.desc("stay_days"))
+    shares = (lengths.withColumn("at_risk", F.sum("stays").over(longer)).where("ended > 0")
+              .withColumn("share_remaining", F.product(1 - F.col("ended") / F.col("at_risk")).over(stage.orderBy("stay_days"))))
+    median = F.min(F.when(F.col("share_remaining") <= 0.5 + 1e-9, F.col("stay_days"))).over(stage)
+    return shares.select("account_stage", "stay_days", "at_risk", "ended", "share_remaining", median.alias("median_days"))

@@ -66,3 +66,34 @@ def account_cohort_retention(activity: DataFrame) -> DataFrame:
     return (grid.join(counted, ["cohort_week", "week_number"], "left")
             .select("cohort_week", "week_number", "cohort_accounts", F.coalesce("active_accounts", F.lit(0)).cast("bigint").alias("active_accounts"))
             .withColumn("retention_rate", F.col("active_accounts") / F.col("cohort_accounts")))
+
+
+def daily_account_sets(activity: DataFrame) -> DataFrame:
+    """The accounts active on each day as bitmaps: ``activity_date, bucket, accounts``.
+
+    Account keys are gapless, so a bitmap of 4 KB holds up to 32,768 accounts.
+    Sets of several days are combined exactly without reading the activity again.
+    """
+    return (activity.groupBy("activity_date", F.bitmap_bucket_number("account_key").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("account_key")).alias("accounts")))
+
+
+def active_accounts_by_period(days: DataFrame) -> DataFrame:
+    """Distinct accounts active on each calendar day, in the 7 days and in the 30 days that end with it.
+
+    ``days`` are the sets of ``daily_account_sets``.  Every day from the first to
+    the last has a row, also without activity.  An empty table gives no rows.
+    """
+    def union_within(length: int):
+        """Accounts of the last ``length`` days; buckets are counted one by one and then added up."""
+        return F.bitmap_count(F.bitmap_or_agg(F.when(F.col("age") < length, F.col("accounts")).otherwise(F.lit(b""))))
+
+    calendar = (days.agg(F.min("activity_date").alias("first"), F.max("activity_date").alias("last")).where("first is not null")
+                .select(F.explode(F.expr("sequence(first, last)")).alias("activity_date")))
+    spread = (days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(29))))
+              .withColumn("activity_date", F.expr("date_add(activity_date, age)")))
+    counted = (spread.groupBy("activity_date", "bucket")
+               .agg(union_within(1).alias("daily"), union_within(7).alias("weekly"), union_within(30).alias("monthly"))
+               .groupBy("activity_date").agg(*[F.sum(c).alias(c) for c in ("daily", "weekly", "monthly")]))
+    return (calendar.join(counted, "activity_date", "left")
+            .select("activity_date", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(f"{c}_accounts") for c in ("daily", "weekly", "monthly")]))

@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 
 from ingot.functions.time import ts_lit
 from ingot.operators.dedup import first_loaded
+from ingot.operators.merge import merge_upsert
 from ingot.plans import dimensions as dims
 from ingot.plans import history, ingest, quality, reports
 from ingot.plans.fact import assign_ids, fact_rows, report_input
 from ingot.plans.replay import Replay, first_arrivals, is_late, load_runs, sequenced
 from ingot.plans.staging import stage_orders
+from ingot.session import scratch_path
 from ingot.sources.tables import Landing
 
 log = logging.getLogger(__name__)
@@ -48,6 +50,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _set_aside(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the scratch folder and read back."""
+    path = scratch_path(df.sparkSession, f"merge-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass
 class Store:
     """A warehouse rooted at ``root`` (any Hadoop-compatible path)."""
@@ -84,6 +93,25 @@ class Store:
         (by_day(df, day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(day).parquet(self.path(name)))
 
+    def merge_days(self, df: DataFrame, name: str, keys: list[str], day: str) -> None:
+        """Replace or insert rows by key in a day-partitioned table; stored rows whose key is not in ``df`` stay.
+
+        Only the days present in ``df`` are read and written.  The merged rows are
+        first written to the scratch folder, as no path may be overwritten while it
+        is read.  Repeating a merge changes nothing.
+        """
+        spark = df.sparkSession
+        held = set(self.partition_values(spark, name, day))
+        if not held:
+            self.overwrite_days(df, name, day)
+            return
+        fresh = _set_aside(df, name)
+        touched = [d for (d,) in fresh.select(day).distinct().collect() if str(d) in held]
+        if touched:
+            stored = spark.read.schema(df.schema).parquet(self.path(name)).where(F.col(day).isin(touched))
+            fresh = _set_aside(merge_upsert(stored.select(*df.columns), fresh, keys), name)
+        self.overwrite_days(fresh, name, day)
+
     def write_days(self, df: DataFrame, name: str, day: str) -> None:
         """Overwrite a whole day-partitioned table."""
         by_day(df, day).write.mode("overwrite").partitionBy(day).parquet(self.path(name))
