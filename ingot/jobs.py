@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ingot.functions.time import ts_lit
 from ingot.operators import checks, merge
 from ingot.operators.dedup import first_loaded
-from ingot.plans import (analytics, audit, engagement, history, ingest, maintenance, quality, replay, reports, staging,
-                         statements, warehouse)
+from ingot.plans import (analytics, audit, corrections, engagement, history, ingest, maintenance, quality, replay, reports,
+                         staging, statements, warehouse)
 from ingot.plans import dimensions as dims
 from ingot.plans.fact import FACT_COLUMNS, assign_ids, coded_orders, fact_rows
 from ingot.plans.staging import stage_orders as _stage
@@ -407,6 +407,18 @@ def sync_changed_orders(spark: SparkSession, tables: str, as_of: dt.datetime = E
     return _published(spark, ingest.sync_changed_orders(stored, source, as_of), name, store.root)
 
 
+def correct_warehouse(spark: SparkSession, tables: str, as_of: dt.datetime = EXTRACT_AS_OF, run_key_ref: str = EXTRACT_RUN,
+                      store_root: str | None = None) -> DataFrame:
+    """Carry changed, deleted, new and late source orders through a first load; returns the corrected positions."""
+    store, feed = _store(spark, store_root), read_feed(spark, table_path(tables, "order_feed"))
+    warehouse.load_tables(spark, store, feed)
+    source = read_source(spark, table_path(tables, "order_source"))
+    orders = _published(spark, ingest.sync_changed_orders(ingest.newest_landed(feed), source, as_of), "current_orders", store.root)
+    corrections.correct_warehouse(spark, store, orders.drop("change_type"), as_of, run_key_ref)
+    report = reports.daily_account_positions(warehouse.report_rows(spark, store))
+    return store.read_like(spark, "daily_account_positions", report)
+
+
 def source_freshness(spark: SparkSession, tables: str, as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
     return checks.source_freshness(read_feed(spark, table_path(tables, "order_feed")),
                                    "creation_timestamp", as_of)

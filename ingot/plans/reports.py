@@ -52,22 +52,36 @@ def daily_account_activity(rows: DataFrame, day_history: DataFrame | None = None
     set of rows to count them in, for reports that aggregate only part of
     the fact.
     """
-    daily = (completed(rows).withColumn("activity_date", order_day("create_date"))
-             .groupBy("account_key", "activity_date")
-             .agg(F.min("create_date").alias("first_activity_date"),
-                  F.max("create_date").alias("last_activity_date"),
-                  F.count("natural_key").alias("total_events"),
-                  _side_volume("BUY").cast(MONEY).alias("total_inbound"),
-                  _side_volume("SELL").cast(MONEY).alias("total_outbound"),
-                  F.sum("fee_amount").cast(MONEY).alias("total_fees")))
-    w = Window.partitionBy("account_key").orderBy("activity_date")
+    daily = activity_days(rows)
     if day_history is None:
-        numbered = daily.withColumn("activity_day_number", F.row_number().over(w).cast("bigint"))
-    else:
-        days = (completed(day_history).select("account_key", order_day("create_date").alias("activity_date"))
-                .distinct()
-                .withColumn("activity_day_number", F.row_number().over(w).cast("bigint")))
-        numbered = daily.join(days, ["account_key", "activity_date"])
+        return numbered_activity(daily)
+    days = completed(day_history).select("account_key", order_day("create_date").alias("activity_date")).distinct()
+    return _with_stage(daily.join(_numbered(days), ["account_key", "activity_date"]))
+
+
+def activity_days(rows: DataFrame) -> DataFrame:
+    """The columns of the activity report that depend on one day's orders only."""
+    return (completed(rows).withColumn("activity_date", order_day("create_date"))
+            .groupBy("account_key", "activity_date")
+            .agg(F.min("create_date").alias("first_activity_date"),
+                 F.max("create_date").alias("last_activity_date"),
+                 F.count("natural_key").alias("total_events"),
+                 _side_volume("BUY").cast(MONEY).alias("total_inbound"),
+                 _side_volume("SELL").cast(MONEY).alias("total_outbound"),
+                 F.sum("fee_amount").cast(MONEY).alias("total_fees")))
+
+
+def numbered_activity(daily: DataFrame) -> DataFrame:
+    """The activity report from the ``activity_days`` of whole accounts."""
+    return _with_stage(_numbered(daily))
+
+
+def _numbered(days: DataFrame) -> DataFrame:
+    w = Window.partitionBy("account_key").orderBy("activity_date")
+    return days.withColumn("activity_day_number", F.row_number().over(w).cast("bigint"))
+
+
+def _with_stage(numbered: DataFrame) -> DataFrame:
     return numbered.select(
         "account_key", "activity_date", "first_activity_date", "last_activity_date",
         "total_events", "total_inbound", "total_outbound", "total_fees",
@@ -82,12 +96,21 @@ def daily_account_positions(rows: DataFrame) -> DataFrame:
     The four running sums share one window specification, so Spark computes
     them in a single window operator over one sort.
     """
-    daily = (completed(rows).withColumn("balance_date", order_day("create_date"))
-             .groupBy("account_key", "balance_date")
-             .agg(_side_volume("BUY").cast(MONEY).alias("daily_inbound"),
-                  _side_volume("SELL").cast(MONEY).alias("daily_outbound"),
-                  F.sum("fee_amount").cast(MONEY).alias("daily_fees"),
-                  F.count("natural_key").alias("daily_transactions")))
+    return running_positions(position_days(rows))
+
+
+def position_days(rows: DataFrame) -> DataFrame:
+    """The columns of the positions report that depend on one day's orders only."""
+    return (completed(rows).withColumn("balance_date", order_day("create_date"))
+            .groupBy("account_key", "balance_date")
+            .agg(_side_volume("BUY").cast(MONEY).alias("daily_inbound"),
+                 _side_volume("SELL").cast(MONEY).alias("daily_outbound"),
+                 F.sum("fee_amount").cast(MONEY).alias("daily_fees"),
+                 F.count("natural_key").alias("daily_transactions")))
+
+
+def running_positions(daily: DataFrame) -> DataFrame:
+    """The positions report from the ``position_days`` of whole accounts."""
     w = (Window.partitionBy("account_key").orderBy("balance_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = daily.select(

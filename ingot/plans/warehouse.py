@@ -50,7 +50,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _set_aside(df: DataFrame, name: str) -> DataFrame:
+def set_aside(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the scratch folder and read back."""
     path = scratch_path(df.sparkSession, f"merge-{name}")
     df.write.parquet(path)
@@ -105,13 +105,27 @@ class Store:
         if not held:
             self.overwrite_days(df, name, day)
             return
-        fresh = _set_aside(df, name)
+        fresh = set_aside(df, name)
         touched = [d for (d,) in fresh.select(day).distinct().collect() if str(d) in held]
         if touched:
             stored = spark.read.schema(df.schema).parquet(self.path(name)).where(F.col(day).isin(touched))
-            fresh = _set_aside(merge_upsert(stored.select(*df.columns), fresh, keys), name)
+            fresh = set_aside(merge_upsert(stored.select(*df.columns), fresh, keys), name)
         self.overwrite_days(fresh, name, day)
 
+    def replace_days(self, df: DataFrame, name: str, day: str, days: Iterable[dt.date]) -> None:
+        """Make ``df`` the whole stored content of ``days``, of which some may be left without rows.
+
+        ``df`` may read the same table; it is written to the scratch folder first.
+        """
+        spark = df.sparkSession
+        fresh = set_aside(df, name)
+        filled = {str(d) for (d,) in fresh.select(day).distinct().collect()}
+        if filled:
+            self.overwrite_days(fresh, name, day)
+        # A dynamic overwrite leaves the partitions of days without rows as they are.
+        for value in {str(d) for d in days} & set(self.partition_values(spark, name, day)) - filled:
+            fresh.drop(day).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{day}={value}")
+
     def write_days(self, df: DataFrame, name: str, day: str) -> None:
         """Overwrite a whole day-partitioned table."""
         by_day(df, day).write.mode("overwrite").partitionBy(day).parquet(self.path(name))
@@ -178,12 +192,12 @@ def by_day(df: DataFrame, day: str) -> DataFrame:
     return df.repartitionByRange(day, *[c for c in df.columns if c != day][:1])
 
 
-def _dims(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
+def stored_dims(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
     return {spec.name: store.read(spark, spec.name) for spec in dims.DIMENSIONS}
 
 
-def _report_rows(spark: SparkSession, store: Store) -> DataFrame:
-    d = _dims(spark, store)
+def report_rows(spark: SparkSession, store: Store) -> DataFrame:
+    d = stored_dims(spark, store)
     return report_input(store.read(spark, "fact_orders"), d["dim_status"], d["dim_side"], d["dim_category"])
 
 
@@ -220,7 +234,7 @@ def update_fact(spark: SparkSession, store: Store, batch: DataFrame, admit_late:
         orders = orders.join(known, ["create_day", "record_id"], "left_anti")
         if not admit_late and mark is not None:
             orders = orders.where(F.col("creation_timestamp") > ts_lit(mark))
-    rows = fact_rows(stage_orders(orders, carry=["run_seq"]), _dims(spark, store), carry=["run_seq"])
+    rows = fact_rows(stage_orders(orders, carry=["run_seq"]), stored_dims(spark, store), carry=["run_seq"])
     numbered = assign_ids(rows, start=last_id, order_prefix=["run_seq"])
     added = numbered.agg(F.count(F.lit(1)).alias("n"), F.max("create_date").alias("top")).first()
     if added["n"]:
@@ -261,7 +275,7 @@ def publish_fact_marks(spark: SparkSession, store: Store, last_id: int, last_cre
     store.publish(spark.createDataFrame([(int(last_id), last_create_date)], schema), "fact_marks")
 
 
-def _remark_fact(spark: SparkSession, store: Store) -> None:
+def remark_fact(spark: SparkSession, store: Store) -> None:
     row = store.read(spark, "fact_orders").agg(F.max("id").alias("i"), F.max("create_date").alias("c")).first()
     publish_fact_marks(spark, store, row["i"] or 0, row["c"])
 
@@ -285,7 +299,7 @@ def update_reports(spark: SparkSession, store: Store, names: Iterable[str] = tup
     earlier day; the others filter the fact first, which prunes its day
     partitions.
     """
-    rows = _report_rows(spark, store)
+    rows = report_rows(spark, store)
 
     def update(name: str) -> None:
         build, _keys, day = reports.REPORTS[name]
@@ -318,7 +332,7 @@ def update_histories(spark: SparkSession, store: Store, as_of: dt.datetime) -> N
 
 def run_quality(spark: SparkSession, store: Store, feed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Run the declared suite over the stored tables and publish the results."""
-    d = _dims(spark, store)
+    d = stored_dims(spark, store)
     suite = quality.declared_suite(feed, d, store.read(spark, "fact_orders"),
                                    store.read(spark, "account_stage_history"),
                                    store.read(spark, "product_activity_history"), as_of)
@@ -361,11 +375,10 @@ def load_tables(spark: SparkSession, store: Store, feed: DataFrame) -> None:
     built = dims.build_all(staged)
     for name, df in built.items():
         store.replace(df, name)
-    stored_dims = _dims(spark, store)
-    fact = assign_ids(fact_rows(stage_orders(first_loaded(feed)), stored_dims))
+    fact = assign_ids(fact_rows(stage_orders(first_loaded(feed)), stored_dims(spark, store)))
     write_fact(store, fact, mode="overwrite")
-    _remark_fact(spark, store)
-    rows = _report_rows(spark, store)
+    remark_fact(spark, store)
+    rows = report_rows(spark, store)
     for name, (build, _keys, day) in reports.REPORTS.items():
         store.write_days(build(rows), name, day)
 
@@ -400,7 +413,7 @@ def _write_replayed_fact(spark: SparkSession, store: Store, rep, admit_late: boo
     for name, df in rep.dims.items():
         store.replace(df, name)
     write_fact(store, rep.fact(admit_late), mode="overwrite")
-    _remark_fact(spark, store)
+    remark_fact(spark, store)
 
 
 def split_last_run(feed: DataFrame) -> tuple[DataFrame, DataFrame, dt.datetime | None]:
