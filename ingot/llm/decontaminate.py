@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 STRETCH = 32
 PASSAGE = 64
+SEGMENT = 256
 ANSWER = 5
 _PLAIN = bytes(b + 32 if 65 <= b < 91 else b if 48 <= b < 58 or 97 <= b < 123 or b >= 128 else 32 for b in range(256))
 
@@ -50,7 +52,10 @@ class Passage:
 
 @dataclass
 class Index:
-    """Benchmark passages in the latent space; ``terms`` numbers their words."""
+    """Benchmark passages in the latent space; ``terms`` numbers their words.
+
+    ``holders`` has the passages of each term, each as often as it has the term.
+    """
 
     passages: list[Passage]
     terms: dict[bytes, int]
@@ -58,6 +63,8 @@ class Index:
     basis: np.ndarray
     latent: np.ndarray
     least_norm: float
+    holders: list[np.ndarray]
+    sizes: np.ndarray
 
 
 def cut(items: list[tuple[int, str | None, str | None]]) -> list[Passage]:
@@ -81,12 +88,14 @@ def cut(items: list[tuple[int, str | None, str | None]]) -> list[Passage]:
 def document_frequencies(documents: DataFrame, terms: dict[bytes, int]) -> tuple[int, np.ndarray]:
     """Number of documents, and in how many of them each term occurs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(len(terms) + 1, np.int64)
+        # The last two places take the number of documents and all unknown words.
+        totals = np.zeros(len(terms) + 2, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                own = set(map(terms.get, plain_words(text))) - {None}
-                totals[list(own)] += 1
-                totals[-1] += 1
+                own = set(plain_words(text))
+                totals[np.fromiter(map(terms.get, own, repeat(-1)), np.int64, len(own))] += 1
+                totals[-2] += 1
+        totals[-1] = 0
         at = np.flatnonzero(totals)
         yield pd.DataFrame({"term": at, "n": totals[at]})
 
@@ -138,33 +147,56 @@ def build_index(documents: DataFrame, items: list[tuple[int, str | None, str | N
     basis = randomised_svd(matrix.repartition(4), len(terms), min(rank, len(passages), len(terms)))
     latent = np.array([w @ basis[at] / np.linalg.norm(w) for at, w in rows])
     return Index(passages, terms, weights, basis.astype(np.float32), latent.astype(np.float32),
-                 min(float(np.linalg.norm(w)) for _, w in rows))
+                 min(float(np.linalg.norm(w)) for _, w in rows), term_holders(passages, terms),
+                 np.array([len(p.words) for p in passages]))
+
+
+def term_holders(passages: list[Passage], terms: dict[bytes, int]) -> list[np.ndarray]:
+    """For each term the numbers of the passages that have it."""
+    found: list[list[int]] = [[] for _ in terms]
+    for number, passage in enumerate(passages):
+        for word in passage.words:
+            found[terms[word]].append(number)
+    return [np.array(numbers, np.int64) for numbers in found]
+
+
+def possible_passages(terms: np.ndarray, index: Index, loose: float) -> np.ndarray:
+    """Passages of which the given terms hold at least the share ``loose``, in any order.
+
+    No common subsequence is longer than that, so the others need no comparison.
+    """
+    own = [index.holders[t] for t in set(terms.tolist())]
+    held = np.bincount(np.concatenate(own), minlength=len(index.sizes)) if own else np.zeros_like(index.sizes)
+    return np.flatnonzero(held >= loose * index.sizes)
 
 
 def find_passages(words: list[bytes], index: Index, least_cosine: float, close: float, loose: float) -> dict[int, tuple[float, float]]:
     """Items that a document holds, with the cosine and the common share of the best passage."""
-    terms = np.fromiter((index.terms.get(w, -1) for w in words), np.int64, len(words))
+    terms = np.fromiter(map(index.terms.get, words, repeat(-1)), np.int64, len(words))
     known = np.flatnonzero(terms >= 0)
-    if not known.size:
-        return {}
-    energy = np.zeros(len(words) + 1)
-    energy[known + 1] = index.weights[terms[known]] ** 2
-    energy = np.cumsum(energy)
-    starts = np.arange(0, max(1, len(words) - STRETCH // 2), STRETCH // 2)
-    ends = np.minimum(starts + STRETCH, len(words))
-    norms = np.sqrt(energy[ends] - energy[starts])
-    likely = np.flatnonzero(norms >= 0.5 * index.least_norm)
     found: dict[int, tuple[float, float]] = {}
-    if not likely.size:
+    if not known.size:
         return found
-    lengths = np.einsum("ij,ij->i", index.latent, index.latent)
-    for block in np.array_split(likely, -(-len(likely) // 512)):
-        first, last = np.searchsorted(known, starts[block]), np.searchsorted(known, ends[block])
-        vectors = np.stack([index.weights[t].astype(np.float32) @ index.basis[t]
-                            for t in (terms[known[a:b]] for a, b in zip(first, last))])
-        cosines = vectors @ index.latent.T / norms[block, None] / np.maximum(lengths, 1e-9)
+    longest, last = int(index.sizes.max()), max(1, len(words) - STRETCH // 2)
+    for segment in range(0, last, SEGMENT):
+        near = known[slice(*np.searchsorted(known, [segment - longest, segment + SEGMENT + STRETCH + longest]))]
+        possible = possible_passages(terms[near], index, loose)
+        if not possible.size:
+            continue
+        # Sums over the words up to each place; a stretch is the difference of two.
+        own = known[slice(*np.searchsorted(known, [segment, segment + SEGMENT + STRETCH]))]
+        weight = index.weights[terms[own]]
+        latent = index.latent[possible]
+        likeness, energy = np.zeros((len(own) + 1, len(possible))), np.zeros(len(own) + 1)
+        np.cumsum(weight[:, None] * (index.basis[terms[own]] @ latent.T), axis=0, out=likeness[1:])
+        np.cumsum(weight ** 2, out=energy[1:])
+        places = np.arange(segment, min(segment + SEGMENT, last), STRETCH // 2)
+        starts, ends = np.searchsorted(own, [places, places + STRETCH])
+        norms = np.sqrt(energy[ends] - energy[starts])
+        lengths = norms[:, None] * np.maximum(np.einsum("ij,ij->i", latent, latent), 1e-9)
+        cosines = np.where(norms[:, None] >= 0.5 * index.least_norm, likeness[ends] - likeness[starts], 0) / np.maximum(lengths, 1e-9)
         for i, k in zip(*np.nonzero(cosines >= least_cosine)):
-            passage, at = index.passages[k], int(starts[block[i]])
+            passage, at = index.passages[possible[k]], int(places[i])
             size = len(passage.words)
             region = words[max(0, at - size):at + STRETCH + size]
             # The words in common bound the common subsequence from above.
