@@ -71,9 +71,18 @@ def activity_days(rows: DataFrame) -> DataFrame:
                  F.sum("fee_amount").cast(MONEY).alias("total_fees")))
 
 
-def numbered_activity(daily: DataFrame) -> DataFrame:
-    """The activity report from the ``activity_days`` of whole accounts."""
-    return _with_stage(_numbered(daily))
+def numbered_activity(daily: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """The activity report from the ``activity_days`` of whole accounts.
+
+    If ``daily`` has only later days, ``before`` sums up the earlier ones: a row per
+    account with a date before them and the number of ``active_days``.  These
+    rows come back too.
+    """
+    if before is None:
+        return _with_stage(_numbered(daily))
+    days = daily.withColumn("active_days", F.lit(1)).unionByName(before, allowMissingColumns=True)
+    w = Window.partitionBy("account_key").orderBy("activity_date")
+    return _with_stage(days.withColumn("activity_day_number", F.sum("active_days").over(w)))
 
 
 def _numbered(days: DataFrame) -> DataFrame:
@@ -109,8 +118,14 @@ def position_days(rows: DataFrame) -> DataFrame:
                  F.count("natural_key").alias("daily_transactions")))
 
 
-def running_positions(daily: DataFrame) -> DataFrame:
-    """The positions report from the ``position_days`` of whole accounts."""
+def running_positions(daily: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """The positions report from the ``position_days`` of whole accounts.
+
+    If ``daily`` has only later days, ``before`` sums up the earlier ones as one more
+    day of each account; these rows come back too.
+    """
+    if before is not None:
+        daily = daily.unionByName(before)
     w = (Window.partitionBy("account_key").orderBy("balance_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = daily.select(
@@ -253,3 +268,10 @@ REPORTS = {
     "daily_product_metrics": (daily_product_metrics, ["order_date", "product_type"], "order_date"),
     "daily_transaction_status": (daily_transaction_status, ["account_key", "status_date"], "status_date"),
 }
+
+# Reports with running values: their daily columns, how the report follows from them, and which values sum up earlier days.
+RUNNING = {
+    "daily_account_activity": (activity_days, numbered_activity, ["active_days"]),
+    "daily_account_positions": (position_days, running_positions,
+                                ["daily_inbound", "daily_outbound", "daily_fees", "daily_transactions"]),
+}

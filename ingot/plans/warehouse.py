@@ -7,7 +7,8 @@ Layout under one root folder:
 * five reports, partitioned by their day column; a run adds the days after
   the stored maximum with dynamic partition overwrite, so rerunning a run
   rewrites the same days instead of adding copies;
-* two histories and the quality results, published as versions: each run
+* two histories, the quality results and the sums that running reports continue
+  from, published as versions: each run
   writes a new version folder and then moves a small pointer file, so a
   reader never sees a half-written table and no plan overwrites what it reads.
 
@@ -31,7 +32,7 @@ from ingot.functions.time import ts_lit
 from ingot.operators.dedup import first_loaded
 from ingot.operators.merge import merge_upsert
 from ingot.plans import dimensions as dims
-from ingot.plans import history, ingest, quality, reports
+from ingot.plans import carried, history, ingest, quality, reports
 from ingot.plans.fact import assign_ids, fact_rows, report_input
 from ingot.plans.replay import Replay, first_arrivals, is_late, load_runs, sequenced
 from ingot.plans.staging import stage_orders
@@ -41,7 +42,7 @@ from ingot.sources.tables import Landing
 log = logging.getLogger(__name__)
 
 HISTORIES = ("account_stage_history", "product_activity_history")
-VERSIONED = (*HISTORIES, "quality", "fact_marks", "current_orders")
+VERSIONED = (*HISTORIES, "quality", "fact_marks", "current_orders", *carried.TABLES.values())
 
 
 def _fs(spark: SparkSession, path: str):
@@ -238,6 +239,8 @@ def update_fact(spark: SparkSession, store: Store, batch: DataFrame, admit_late:
     numbered = assign_ids(rows, start=last_id, order_prefix=["run_seq"])
     added = numbered.agg(F.count(F.lit(1)).alias("n"), F.max("create_date").alias("top")).first()
     if added["n"]:
+        if admit_late:
+            carried.forget(spark, store)
         write_fact(store, numbered, mode="append")
         top = added["top"] if mark is None else max(mark, added["top"])
         publish_fact_marks(spark, store, last_id + added["n"], top)
@@ -294,28 +297,44 @@ def write_fact(store: Store, fact: DataFrame, mode: str) -> None:
 def update_reports(spark: SparkSession, store: Store, names: Iterable[str] = tuple(reports.REPORTS)) -> None:
     """Merge each named report's days after its stored maximum.
 
-    Reports with running windows (day numbers, running totals) are computed
-    over the whole fact and filtered afterwards, so their windows see every
-    earlier day; the others filter the fact first, which prunes its day
-    partitions.
+    Each reads only the fact's partitions of those days; running values continue
+    from the sums of earlier days.
     """
     rows = report_rows(spark, store)
-
-    def update(name: str) -> None:
+    for name in names:
         build, _keys, day = reports.REPORTS[name]
         days = store.partition_values(spark, name, day)
         mark = dt.date.fromisoformat(max(days)) if days else None
-        windowed = name in ("daily_account_activity", "daily_account_positions")
-        source = rows
-        if mark is not None and not windowed:
-            source = rows.where(F.col("create_day") > F.lit(mark))
-        computed = build(source)
-        if mark is not None:
-            computed = computed.where(F.col(day) > F.lit(mark))
-        store.overwrite_days(computed, name, day)
+        if name in reports.RUNNING:
+            _update_running_report(spark, store, name, rows, mark)
+        else:
+            fresh = rows if mark is None else rows.where(F.col("create_day") > F.lit(mark))
+            store.overwrite_days(build(fresh), name, day)
 
-    for name in names:
-        update(name)
+
+def _update_running_report(spark: SparkSession, store: Store, name: str, rows: DataFrame, mark: dt.date | None) -> None:
+    """Add the days after ``mark`` to a report with running values, then bring the sums of earlier days up to date.
+
+    The fact's newest day may still gain orders, so the sums end the day before.
+    They are published last: a run that stopped before that is repeated from
+    the older sums.
+    """
+    of_day, running, _ = reports.RUNNING[name]
+    day = reports.REPORTS[name][2]
+    before, through = carried.read(spark, store, name, mark)
+    if through is not None:
+        rows = rows.where(F.col("create_day") > F.lit(through))
+    daily = set_aside(of_day(rows), name)
+    fresh = running(daily, before)
+    known = [d for d in (mark, through) if d is not None]
+    store.overwrite_days(fresh.where(F.col(day) > F.lit(max(known))) if known else fresh, name, day)
+
+    _, newest = fact_marks(spark, store)
+    until = None if newest is None else newest.date() - dt.timedelta(days=1)
+    if until is not None and (through is None or until > through):
+        reported = max(store.partition_values(spark, name, day), default=None)
+        store.publish(carried.summed(name, daily, before, until)
+                      .withColumn("reported", F.lit(reported).cast("date")), carried.TABLES[name])
 
 
 def update_histories(spark: SparkSession, store: Store, as_of: dt.datetime) -> None:
@@ -371,6 +390,7 @@ def full_refresh(spark: SparkSession, store: Store, feed: DataFrame, as_of: dt.d
 
 def load_tables(spark: SparkSession, store: Store, feed: DataFrame) -> None:
     """Write the dimensions, the fact and the five reports of a first load."""
+    carried.forget(spark, store)
     staged = stage_orders(feed)
     built = dims.build_all(staged)
     for name, df in built.items():
@@ -410,6 +430,7 @@ def write_replay(spark: SparkSession, store: Store, feed: DataFrame, as_of: dt.d
 
 
 def _write_replayed_fact(spark: SparkSession, store: Store, rep, admit_late: bool = False) -> None:
+    carried.forget(spark, store)
     for name, df in rep.dims.items():
         store.replace(df, name)
     write_fact(store, rep.fact(admit_late), mode="overwrite")
