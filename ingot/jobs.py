@@ -224,8 +224,9 @@ def account_stage_history(spark: SparkSession, tables: str,
     store = _store(spark, store_root)
     activity = daily_account_activity(spark, tables, store.root)
     name = "account_stage_history"
-    stored = _published(spark, history.account_stage_backfill(activity.where(F.col("activity_date") < F.lit(cutoff))), name, store.root)
-    return _published(spark, history.account_stage_snapshot(stored, activity, as_of), name, store.root)
+    store.publish(history.account_stage_backfill(activity.where(F.col("activity_date") < F.lit(cutoff))), name)
+    store.update_history(spark, name, lambda stored: history.account_stage_snapshot(stored, activity, as_of))
+    return store.read(spark, name)
 
 
 def product_activity_history(spark: SparkSession, tables: str,
@@ -235,8 +236,9 @@ def product_activity_history(spark: SparkSession, tables: str,
     store = _store(spark, store_root)
     activity = daily_product_activity(spark, tables, store.root)
     name = "product_activity_history"
-    stored = _published(spark, history.product_activity_backfill(activity.where(F.col("detail_date") < F.lit(cutoff))), name, store.root)
-    return _published(spark, history.product_activity_snapshot(stored, activity, as_of), name, store.root)
+    store.publish(history.product_activity_backfill(activity.where(F.col("detail_date") < F.lit(cutoff))), name)
+    store.update_history(spark, name, lambda stored: history.product_activity_snapshot(stored, activity, as_of))
+    return store.read(spark, name)
 
 
 def stage_timeline(spark: SparkSession, tables: str) -> DataFrame:
@@ -340,7 +342,8 @@ def stage_history_replay(spark: SparkSession, tables: str, store_root: str | Non
     if run_time is None:
         return store.read(spark, name)
     activity = replay.Replay(feed).account_activity()
-    return _published(spark, history.account_stage_snapshot(store.read(spark, name), activity, run_time), name, store.root)
+    store.update_history(spark, name, lambda stored: history.account_stage_snapshot(stored, activity, run_time))
+    return store.read(spark, name)
 
 
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,6 +11,7 @@ Layout under one root folder:
   from, published as versions: each run
   writes a new version folder and then moves a small pointer file, so a
   reader never sees a half-written table and no plan overwrites what it reads.
+  A history's closed versions stay in the folder of the run that closed them.
 
 A refresh is safe to rerun after it completed or stopped midway: dimension
 members already stored are not new, fact rows already stored are removed by
@@ -22,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,8 @@ from ingot.sources.tables import Landing
 
 log = logging.getLogger(__name__)
 
-HISTORIES = ("account_stage_history", "product_activity_history")
+# The stored histories and the column that is null while a version is open.
+HISTORIES = {"account_stage_history": "stage_valid_to", "product_activity_history": "activity_valid_to"}
 VERSIONED = (*HISTORIES, "quality", "fact_marks", "current_orders", *carried.TABLES.values())
 
 
@@ -159,29 +161,56 @@ class Store:
     def _pointer(self, name: str) -> str:
         return self.path(f"{name}/_CURRENT")
 
-    def read_version(self, spark: SparkSession, name: str) -> DataFrame | None:
+    def _folders(self, spark: SparkSession, name: str) -> list[str]:
+        """The folders that the pointer names, without the table's path."""
         fs, p = _fs(spark, self._pointer(name))
         if not fs.exists(p):
-            return None
+            return []
         stream = fs.open(p)
         try:
-            version = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+            return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
         finally:
             stream.close()
-        return spark.read.parquet(self.path(f"{name}/{version}"))
 
-    def publish(self, df: DataFrame, name: str) -> None:
-        """Write a new version, then point readers at it."""
+    def _read_folders(self, spark: SparkSession, name: str, folders: list[str]) -> DataFrame | None:
+        return spark.read.parquet(*[self.path(f"{name}/{f}") for f in folders]) if folders else None
+
+    def read_version(self, spark: SparkSession, name: str) -> DataFrame | None:
+        return self._read_folders(spark, name, self._folders(spark, name))
+
+    def publish(self, df: DataFrame, name: str, beside: Iterable[str] = ()) -> None:
+        """Write a new version, then point readers at it and at the older folders ``beside`` it.
+
+        Open and closed versions of a history go to folders of their own.
+        """
         spark = df.sparkSession
         version = f"v-{uuid.uuid4().hex}"
-        df.write.parquet(self.path(f"{name}/{version}"))
+        folders = [version]
+        if name not in HISTORIES:
+            df.write.parquet(self.path(f"{name}/{version}"))
+        else:
+            df.withColumn("open", F.col(HISTORIES[name]).isNull()).write.partitionBy("open").parquet(self.path(f"{name}/{version}"))
+            folders = [f"{version}/open={v}" for v in self.partition_values(spark, f"{name}/{version}", "open")]
+            if not folders:
+                folders = [f"{version}/open=true"]
+                df.limit(0).write.parquet(self.path(f"{name}/{folders[0]}"))
         fs, p = _fs(spark, self._pointer(name))
         out = fs.create(p, True)
         try:
-            out.write(bytearray(version.encode("utf-8")))
+            out.write(bytearray("\n".join([*folders, *beside]).encode("utf-8")))
         finally:
             out.close()
 
+    def update_history(self, spark: SparkSession, name: str, snapshot: Callable[[DataFrame | None], DataFrame]) -> None:
+        """Apply ``snapshot`` to the open versions of a history.
+
+        Versions that were closed before stay in their files, so a run reads and writes
+        as much as there are open versions.
+        """
+        folders = self._folders(spark, name)
+        closed = [f for f in folders if f.endswith("/open=false")]
+        self.publish(snapshot(self._read_folders(spark, name, [f for f in folders if f not in closed])), name, closed)
+
 
 def by_day(df: DataFrame, day: str) -> DataFrame:
     """Range-partition rows by day, then by their first other column, before a partitioned write.
@@ -339,14 +368,12 @@ def _update_running_report(spark: SparkSession, store: Store, name: str, rows: D
 
 def update_histories(spark: SparkSession, store: Store, as_of: dt.datetime) -> None:
     """Merge today's snapshot of stages and profiles into the stored histories."""
-    activity = store.read(spark, "daily_account_activity")
-    product = store.read(spark, "daily_product_activity")
-    if activity is not None:
-        store.publish(history.account_stage_snapshot(store.read(spark, "account_stage_history"),
-                                                     activity, as_of), "account_stage_history")
-    if product is not None:
-        store.publish(history.product_activity_snapshot(store.read(spark, "product_activity_history"),
-                                                        product, as_of), "product_activity_history")
+    for name, report, snapshot in (
+            ("account_stage_history", "daily_account_activity", history.account_stage_snapshot),
+            ("product_activity_history", "daily_product_activity", history.product_activity_snapshot)):
+        rows = store.read(spark, report)
+        if rows is not None:
+            store.update_history(spark, name, lambda stored: snapshot(stored, rows, as_of))
 
 
 def run_quality(spark: SparkSession, store: Store, feed: DataFrame, as_of: dt.datetime) -> DataFrame:
