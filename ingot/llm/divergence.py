@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingot.llm.common import checkpointed
@@ -26,8 +26,9 @@ _LETTERS = bytes(b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b >= 128 else
 _GROUP = ["lang", "source"]
 _TERM = ["digest", "spelling"]
 
-# A term's smoothed share in billionths, from 1 on; decimals keep it exact for counts of any size.
-_SHARE = "1 + (1000000000BD * ({uses} + 2)) div (total + 2 * terms)"
+# A term's smoothed share in billionths, from 1 on; decimals keep it exact where a long would overflow.
+_SHARE = ("1 + if({uses} < 9000000000, (1000000000L * ({uses} + 2)) div ({total} + 2 * terms), "
+          "(1000000000BD * ({uses} + 2)) div ({total} + 2 * terms))")
 
 
 def _partial_counts(documents: DataFrame, digest_bits: int) -> DataFrame:
@@ -91,32 +92,48 @@ def _spelled_counts(documents: DataFrame, terms: DataFrame) -> DataFrame:
             .agg(F.sum("uses").alias("uses"), F.count("*").alias("holders")))
 
 
+def _broadcast_if_few(found: DataFrame) -> DataFrame:
+    return F.broadcast(found) if found.count() <= BROADCAST_TERMS else found
+
+
 def _frequent(counts: DataFrame, term: list[str], least_documents: int) -> DataFrame:
     """``lang`` and term of the terms that enough documents of their language hold; broadcast if they are few."""
-    found = checkpointed(counts.groupBy("lang", *term).agg(F.sum("holders").alias("holders"))
-                         .where(F.col("holders") >= least_documents).select("lang", *term))
-    return F.broadcast(found) if found.count() <= BROADCAST_TERMS else found
+    return _broadcast_if_few(checkpointed(counts.groupBy("lang", *term).agg(F.sum("holders").alias("holders"))
+                                          .where(F.col("holders") >= least_documents).select("lang", *term)))
+
+
+def _by_term(counts: DataFrame) -> DataFrame:
+    """One row per term of a language, with its count in ``whole`` and that of each source in ``uses``."""
+    return (counts.groupBy("lang", *_TERM)
+            .agg(F.sum("uses").alias("whole"), F.collect_list(F.struct("source", "uses")).alias("uses")))
+
+
+def _share(uses: str, total: str) -> Column:
+    return F.expr(_SHARE.format(uses=uses, total=total))
 
 
 def _distance(p: str, q: str) -> str:
     return f"(({p} - {q}) * ({p} - {q})) div ({p} + {q})"
 
 
-def _source_pairs(shares: DataFrame, sizes: DataFrame) -> DataFrame:
+def _source_pairs(kept: DataFrame, flat: DataFrame, sizes: DataFrame) -> DataFrame:
     """Distance of every two sources of a language over all of its terms, as ``lang, source, item, value``.
 
     Terms that a source lacks all have the share ``p0`` there.  The sum is first
     taken as if no term were in both sources, from how many terms have which
-    count, and then put right for the terms that are.
+    count, and then put right for the terms that are, from how many of them have
+    which two counts.
     """
-    other = sizes.select("lang", F.col("source").alias("item"), F.col("p0").alias("q0"))
-    pairs = sizes.join(other, "lang").where("source != item")
-    apart = (shares.groupBy(*_GROUP, "p").count().join(pairs, _GROUP)
+    theirs = sizes.select("lang", F.col("source").alias("item"), F.col("total").alias("item_total"), F.col("p0").alias("q0"))
+    pairs = sizes.join(theirs, "lang").where("source != item")
+    apart = (flat.groupBy(*_GROUP, "uses").count().join(pairs, _GROUP).withColumn("p", _share("uses", "total"))
              .groupBy(*_GROUP, "item").agg(F.expr(f"sum(count * ({_distance('p', 'q0')} - {_distance('p0', 'q0')}))").alias("apart")))
-    own = shares.select("lang", *_TERM, "source", "p", "p0")
-    theirs = own.withColumnsRenamed({"source": "item", "p": "q", "p0": "q0"})
-    both = (own.join(theirs, ["lang", *_TERM]).where("source < item").groupBy(*_GROUP, "item")
-            .agg(F.expr(f"sum({_distance('p', 'q')} - {_distance('p', 'q0')} - {_distance('p0', 'q')} + {_distance('p0', 'q0')})")
+    later = F.filter("uses", lambda other: other["source"] > F.col("own.source"))
+    both = (kept.select("lang", "uses", F.explode("uses").alias("own")).select("lang", "own", F.explode(later).alias("other"))
+            .groupBy("lang", "own.source", F.col("other.source").alias("item"), "own.uses", F.col("other.uses").alias("item_uses"))
+            .count().join(pairs, [*_GROUP, "item"])
+            .withColumns({"p": _share("uses", "total"), "q": _share("item_uses", "item_total")}).groupBy(*_GROUP, "item")
+            .agg(F.expr(f"sum(count * ({_distance('p', 'q')} - {_distance('p', 'q0')} - {_distance('p0', 'q')} + {_distance('p0', 'q0')}))")
                  .alias("both")))
     mirrored = F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item")))
     parts = (apart.select("lang", F.explode(mirrored).alias("s"), F.col("apart").alias("part"))
@@ -146,32 +163,32 @@ def source_divergence(documents: DataFrame, least_documents: int = 10, top_terms
     stored = _partial_counts(documents, digest_bits)
     frequent = _frequent(stored.select("lang", "digest", "holders"), ["digest"], least_documents)
     dictionary = stored.select("lang", "digest", "term").join(frequent, ["lang", "digest"], "left_semi").select("digest", "term")
-    kept = checkpointed(stored.select("lang", "digest", "uses").join(frequent, ["lang", "digest"], "left_semi")
-                        .select("lang", "digest", F.explode("uses").alias("u")).groupBy("lang", "u.source", "digest")
-                        .agg(F.sum("u.uses").alias("uses")).select(*_GROUP, "digest", F.lit("").alias("spelling"), "uses"))
+    # The stored counts meet once by term; what follows stays within a term's row.
+    kept = checkpointed(_by_term(
+        stored.select("lang", "digest", "uses").join(frequent, ["lang", "digest"], "left_semi").repartition("lang", "digest")
+        .select("lang", "digest", F.explode("uses").alias("u")).groupBy("lang", "digest", "u.source")
+        .agg(F.sum("u.uses").alias("uses")).withColumn("spelling", F.lit(""))))
     shared = checkpointed(dictionary.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high"))
                           .where("low != high").select("digest"))
     if not shared.isEmpty():
         spelled = _spelled_counts(documents, dictionary.join(shared, "digest", "left_semi").distinct())
         enough = _frequent(spelled, _TERM, least_documents)
-        kept = checkpointed(kept.join(shared, "digest", "left_anti").select(*_GROUP, *_TERM, "uses")
-                            .unionByName(spelled.join(enough, ["lang", *_TERM], "left_semi").select(*_GROUP, *_TERM, "uses")))
+        kept = checkpointed(kept.join(shared, "digest", "left_anti")
+                            .unionByName(_by_term(spelled.join(enough, ["lang", *_TERM], "left_semi"))))
 
-    whole = kept.groupBy("lang", *_TERM).agg(F.sum("uses").alias("uses"))
-    of_lang = whole.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("uses").alias("lang_total"))
-    sizes = checkpointed(documents.select(*_GROUP).distinct().join(of_lang, "lang", "left")
-                         .join(kept.groupBy(*_GROUP).agg(F.sum("uses").alias("total")), _GROUP, "left")
-                         .na.fill(0, ["terms", "lang_total", "total"])
-                         .withColumn("p0", F.expr(f"if(terms = 0, 0, {_SHARE.format(uses=0)})")))
-    shares = kept.join(sizes, _GROUP).withColumn("p", F.expr(_SHARE.format(uses="uses")))
+    flat = kept.select("lang", *_TERM, "whole", F.explode("uses").alias("u")).select("lang", *_TERM, "whole", "u.source", "u.uses")
+    of_lang = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("whole").alias("lang_total"))
+    sizes = _broadcast_if_few(checkpointed(
+        documents.select(*_GROUP).distinct().join(of_lang, "lang", "left")
+        .join(flat.groupBy(*_GROUP).agg(F.sum("uses").alias("total")), _GROUP, "left").na.fill(0, ["terms", "lang_total", "total"])
+        .withColumn("p0", F.when(F.col("terms") > 0, _share("0", "total")).otherwise(0))))
 
     group = Window.partitionBy(*_GROUP)
-    pairs = (_source_pairs(shares, sizes)
+    pairs = (_source_pairs(kept, flat, sizes)
              .withColumn("rank", F.row_number().over(group.orderBy(F.desc("value"), "item"))))
-    average = whole.join(of_lang.withColumnRenamed("lang_total", "total"), "lang").select(
-        "lang", *_TERM, F.expr(_SHARE.format(uses="uses")).alias("q"))
     # Ties at the last rank stay until the terms' text is there to part them.
-    typical = checkpointed(shares.join(average, ["lang", *_TERM]).where("p > q")
+    typical = checkpointed(flat.join(sizes, _GROUP)
+                           .withColumns({"p": _share("uses", "total"), "q": _share("whole", "lang_total")}).where("p > q")
                            .withColumn("value", F.expr(_distance("p", "q")))
                            .withColumn("rank", F.rank().over(group.orderBy(F.desc("value")))).where(F.col("rank") <= top_terms)
                            .select(*_GROUP, *_TERM, "value"))

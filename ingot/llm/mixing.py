@@ -9,19 +9,16 @@ block, starting again when the blocks are used up.
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from itertools import accumulate
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingot.llm.common import WORD, checkpointed
 
-GOLDEN = (5 ** 0.5 - 1) / 2
+GOLDEN = 0x9E3779B97F4A7C15  # the golden ratio's fraction in units of 2**-64
 SLOT_CHUNK = 1 << 16
 SHUFFLE_PIECES = 1024
-BLOCKS_AT_MOST = 50_000_000
 
 
 def targets(sizes: list[int], weights: list[float], limit: float = 3.0) -> list[float]:
@@ -47,6 +44,15 @@ def sized(documents: DataFrame) -> DataFrame:
                             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
 
 
+def golden_points(slots: np.ndarray) -> np.ndarray:
+    """``frac(i * phi)`` of slot numbers ``i``.
+
+    The overflow of 64-bit integers leaves the exact fraction, so late slots
+    spread as evenly as early ones.
+    """
+    return slots.astype(np.uint64) * np.uint64(GOLDEN) / 2.0 ** 64
+
+
 def schedule(sources: DataFrame, shares: list[float], slots: int, repeats: int) -> DataFrame:
     """Slots of the mix with their source and block: ``slot, source_no, block, epoch``.
 
@@ -54,12 +60,12 @@ def schedule(sources: DataFrame, shares: list[float], slots: int, repeats: int)
     source's slots meet in one task.  A slot beyond a source's last allowed
     epoch stays empty.
     """
-    bounds = list(accumulate(shares))
-    total = bounds[-1]
+    bounds = np.cumsum(shares)
 
     @F.pandas_udf("int")
     def source_at(slot: pd.Series) -> pd.Series:
-        return ((slot * GOLDEN) % 1.0 * total).map(lambda p: min(bisect_right(bounds, p), len(bounds) - 1)).astype("int32")
+        found = np.searchsorted(bounds, golden_points(slot.to_numpy()) * bounds[-1], side="right")
+        return pd.Series(np.minimum(found, len(bounds) - 1).astype(np.int32))
 
     spread = (sources.sparkSession.range(slots).select(F.col("id").alias("slot"), source_at("id").alias("source_no"))
               .withColumn("chunk", F.floor(F.col("slot") / SLOT_CHUNK)))
@@ -102,7 +108,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), repeats: i
     source_size, target, taken``, one row per document row; a document is taken
     at most ``repeats`` times.  Empty and null texts have size 0 and are never
     taken; an empty table gives an empty result.  Blocks hold ``block_words``
-    words, or more where the corpus would have over 50 million of them.
+    words, whatever the size of the corpus.
 
     The list of sources is configuration (each has a weight) and is held by the
     driver; documents, slots and blocks never are.
@@ -113,9 +119,8 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), repeats: i
                    key=lambda s: (s[0] is None, s[0] or ""))
     sizes = [size for _, size in found]
     wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(found))], repeats)
-    words = max(block_words, -(-sum(sizes) // BLOCKS_AT_MOST))
     sources = spark.createDataFrame(
-        [(name, i, size, goal, -(-size // words)) for i, ((name, size), goal) in enumerate(zip(found, wanted))],
+        [(name, i, size, goal, -(-size // block_words)) for i, ((name, size), goal) in enumerate(zip(found, wanted))],
         "source string, source_no int, source_size long, target double, blocks long")
 
     placed = shuffled(counted.join(F.broadcast(sources), counted["source"].eqNullSafe(sources["source"]))
@@ -123,12 +128,12 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), repeats: i
     if sum(wanted) == 0:
         return placed.select("doc_id", "source", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"))
     row = ["doc_id", "source", "source_no", "piece", "place", "size", "source_size", "target"]
-    blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / words),
-                                                 F.floor((F.col("start") + F.col("size") - 1) / words)))
+    blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / block_words),
+                                                 F.floor((F.col("start") + F.col("size") - 1) / block_words)))
     parts = (placed.select(*row, "start", F.explode_outer(blocks).alias("block"))
-             .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * words)
-                         - F.greatest(F.col("start"), F.col("block") * words)))
-    uses = (schedule(sources, wanted, round(sum(wanted) / words), repeats)
+             .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
+                         - F.greatest(F.col("start"), F.col("block") * block_words)))
+    uses = (schedule(sources, wanted, round(sum(wanted) / block_words), repeats)
             .groupBy("source_no", "block").agg(F.count("*").alias("uses")))
     return (parts.join(uses, ["source_no", "block"], "left").groupBy(*row)
             .agg(F.sum(F.coalesce(F.col("words") * F.col("uses"), F.lit(0))).alias("taken"))

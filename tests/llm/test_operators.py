@@ -237,3 +237,9 @@ def test_source_mix(spark, documents, nothing):
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) < 200
     assert sorted(map(tuple, mixing.mix(documents).collect()), key=str) == sorted(map(tuple, rows), key=str)
     assert mixing.mix(nothing).count() == 0 and mixing.mix(documents.where("doc_id < 3")).count() == 2
+
+
+@pytest.mark.parametrize("first", [0, 10 ** 9, 10 ** 15])
+def test_mix_points_spread_evenly_however_late_the_slot(first):
+    points = np.sort(mixing.golden_points(np.arange(first, first + 10_000)))
+    assert np.diff(np.r_[points, points[0] + 1]).max() < 3 / 10_000
