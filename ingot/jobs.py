@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ingot.functions.time import ts_lit
 from ingot.operators import checks, merge
 from ingot.operators.dedup import first_loaded
-from ingot.plans import (analytics, audit, corrections, engagement, history, ingest, maintenance, quality, replay, reports,
-                         staging, statements, warehouse)
+from ingot.plans import (analytics, audit, corrections, engagement, gains, history, identities, ingest, maintenance, quality,
+                         quality_trend as trends, replay, reports, staging, statements, warehouse)
 from ingot.plans import dimensions as dims
 from ingot.plans.fact import FACT_COLUMNS, assign_ids, coded_orders, fact_rows
 from ingot.plans.staging import stage_orders as _stage
@@ -618,3 +618,26 @@ def stream_extract_load(spark: SparkSession, tables: str, as_of: dt.datetime = E
                          scratch_path(spark, "extract-ckpt"))
     landing.base.append(streamed)
     return landing.run_rows(spark, run_key_ref)
+
+
+def quality_trend(spark: SparkSession, tables: str, as_of: dt.datetime = VALIDATE_AS_OF,
+                  store_root: str | None = None) -> DataFrame:
+    """New and total failures of every feed rule after each load run, to find the load that brought them.
+
+    The earlier runs are recorded together, the newest as a scheduled run would.
+    """
+    store = _store(spark, store_root)
+    earlier, newest, _ = warehouse.split_last_run(read_feed(spark, table_path(tables, "order_feed")))
+    for rows in (earlier, newest):
+        trends.record_runs(spark, store, rows, as_of)
+    return trends.trend(spark, store)
+
+
+def customer_identities(spark: SparkSession, tables: str) -> DataFrame:
+    """Accounts that belong to the same customer, so that each is counted and contacted once."""
+    return identities.customer_identities(read_feed(spark, table_path(tables, "order_feed")))
+
+
+def realised_gains(spark: SparkSession, tables: str) -> DataFrame:
+    """Gain or loss of every sale against the oldest metal bought, for account and tax statements."""
+    return gains.realised_gains(FirstLoad(spark, tables).report_rows)
