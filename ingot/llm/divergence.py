@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingot.llm.common import checkpointed
+from ingot.operators.components import checkpointed
 from ingot.session import scratch_path
 
 HELD_TERMS = 1_000_000

@@ -19,8 +19,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.llm.common import checkpointed
 from ingot.llm.succinct import Level, dequantise, pack, unpack
+from ingot.operators.components import checkpointed
 from ingot.session import scratch_path
 
 END = b"\n"  # white space, so never a word

@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.llm.common import checkpointed, connected_components, word_bounds
+from ingot.llm.common import word_bounds
+from ingot.operators.components import checkpointed, connected_components
 
 CHUNKS, VALUES, SKETCH_WORDS = 5, 4, 4
 FUNCTIONS = CHUNKS * VALUES + 64 * SKETCH_WORDS

@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingot.llm.common import WORD, checkpointed
+from ingot.llm.common import WORD
+from ingot.operators.components import checkpointed
 
 GOLDEN = 0x9E3779B97F4A7C15  # the golden ratio's fraction in units of 2**-64
 SLOT_CHUNK = 1 << 16

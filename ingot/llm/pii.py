@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.llm.common import checkpointed
+from ingot.operators.components import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
 SLOTS = 1 << 22

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ingot.llm import (chat, common, decontaminate, language_id, language_model, mixing, passages, pii, quality, simhash,
+from ingot.llm import (chat, decontaminate, language_id, language_model, mixing, passages, pii, quality, simhash,
                        succinct, url_filter)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string, size long, start long"
@@ -88,12 +88,6 @@ def test_near_duplicates_of_odd_documents(documents):
     assert {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 6), (10, 10)} <= found
 
 
-def test_connected_components_of_a_chain_and_a_star(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 199)]
-    found = {r["node"]: r["component"] for r in common.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 160), 100), 199: 199, 200: 199}
-
-
 def test_url_rules(spark, nothing):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow"), ("a.net", "/en/", "block"),
                                    ("b.org", "/x", "block")], "host string, path string, verdict string")
