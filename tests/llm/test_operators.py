@@ -188,6 +188,12 @@ def test_elias_fano_and_trie_scores(spark, documents):
     assert documents.select(language_model.score(F.col("text"), empty)["n_known"].alias("n")).agg(F.sum("n")).first()[0] == 0
 
 
+def test_pairs_of_rare_words_are_learned_in_a_large_text(spark):
+    documents = spark.createDataFrame([(1, "a " * 400_000), (2, "zig zag zog"), (3, "zig zag zog")], "doc_id long, text string")
+    found = documents.where("doc_id = 2").select(language_model.score(F.col("text"), language_model.learn(documents)).alias("s")).first()["s"]
+    assert found["score"] > found["base_score"] + 10
+
+
 def test_benchmark_leaks(spark, documents):
     item, other = words(40, 4).split(), words(50, 99)
     benchmark = spark.createDataFrame([(1, " ".join(item)), (1, " ".join(item)), (2, other), (3, None), (4, "")], "item_id long, text string")
