@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,6 +196,23 @@ def test_pairs_of_rare_words_are_learned_in_a_large_text(spark):
     assert found["score"] > found["base_score"] + 10
 
 
+def test_only_triples_of_frequent_pairs_are_counted_and_none_that_repeats_is_missed():
+    rng = np.random.default_rng(5)
+    text, end = rng.zipf(1.3, 20_000) % 3000, 0
+    known = {}
+    for a, b in zip(text, text[1:]):
+        if a != end:
+            known[a, b] = known.get((a, b), 0) + 1
+    kept = pd.DataFrame({"pair": [int(a) << 31 | int(b) for (a, b), n in known.items() if n > 1]})
+    filters = [succinct.unpack(np.frombuffer(language_model._pair_filter(part.assign(shard=k))["data"][0] + b"\n", np.uint8))
+               for k, part in kept.groupby(kept["pair"] % 3)]
+    found = language_model._triples(text, end, filters, 3)
+    got = {(p >> 31, p & (1 << 31) - 1, t): n for p, t, n in zip(found["pair"], found["third"], found["n"])}
+    every = Counter((a, b, c) for a, b, c in zip(text.tolist(), text[1:].tolist(), text[2:].tolist()) if end not in (a, b))
+    assert {t: n for t, n in got.items() if n > 1} == {t: n for t, n in every.items() if n > 1}
+    assert len(got) < len(every) / 2
+
+
 def test_benchmark_leaks(spark, documents):
     item, other = words(40, 4).split(), words(50, 99)
     benchmark = spark.createDataFrame([(1, " ".join(item)), (1, " ".join(item)), (2, other), (3, None), (4, "")], "item_id long, text string")
