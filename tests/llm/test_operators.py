@@ -247,6 +247,21 @@ def test_repeated_passages(documents, nothing):
     assert sorted(covered) == [(i, j) for i in range(60) for j in range(i + 9, 60)]
 
 
+def test_passages_are_found_behind_earlier_parts_of_them(spark):
+    """Earlier documents hold one half each of a passage, and a text repeats a part of it; all words are made up."""
+    rng = random.Random(1)
+    rows, expected = [], set()
+    for first in range(0, 200, 10):
+        part = lambda n: [f"v{rng.randrange(10 ** 6)}" for _ in range(n)]
+        passage = part(60)
+        texts = [part(30) + passage[:32] + part(60), part(40) + passage[28:] + part(60), part(80) + passage + part(40),
+                 part(10) + passage[5:12] + part(60) + passage + part(40)]
+        rows += [(first + i, " ".join(text)) for i, text in enumerate(texts)]
+        expected.add((first + 3, first + 2, 77, 137, 80, 140))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r[0], r[3], r[1], r[2], r[4], r[5]) for r in found.collect()} == expected
+
+
 def test_source_mix(spark, documents, nothing):
     assert mixing.targets([10, 10, 100], [1, 2, 3]) == [22.5, 30.0, 67.5]
     rows = mixing.mix(documents).collect()
